@@ -169,25 +169,19 @@ def rewrite_table(spark: SparkSession, df: DataFrame, table_name: str, version_d
     """Replace a catalog table's contents atomically.
 
     The new contents are written to a fresh folder first; only then does the
-    table's definition switch to it, in one catalog operation.  Readers see
-    either the old or the new contents, never a mix.
+    table switch to that folder, in one catalog operation, so readers see
+    either the old or the new contents, never a mix.  The old folder is left
+    in place for readers still using it.
     """
     df.write.mode("errorifexists").parquet(version_dir)
-    spark.sql(f"CREATE OR REPLACE TABLE {table_name} USING parquet LOCATION '{version_dir}'"
-              if _supports_replace(spark) else
-              f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{version_dir}'")
-    if not _supports_replace(spark):
+    if spark.catalog.tableExists(table_name):
         spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{version_dir}'")
         spark.sql(f"REFRESH TABLE {table_name}")
+    else:
+        spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{version_dir}'")
     return spark.table(table_name)
 
 
-def _supports_replace(spark: SparkSession) -> bool:
-    # The session catalog supports REPLACE only for table formats with
-    # transactions; plain Parquet tables switch location instead.
-    return False
-
-
 # ------------------------------------------------------------ lake layouts
 
 def write_by_asset_day(responses: DataFrame, out_dir: str) -> None:
