@@ -75,7 +75,9 @@ def land_raw(spark: SparkSession, responses: DataFrame, raw_dir: str) -> DataFra
     if existing is not None:
         rows = rows.join(existing.select(RAW_PARTITION, "response_id"),
                          [RAW_PARTITION, "response_id"], "left_anti")
-    (rows.repartition(RAW_PARTITION)
+    # rebalance: adaptive execution splits a heavy day over several files and
+    # merges light days, instead of one task (and one file) per day.
+    (rows.hint("rebalance", RAW_PARTITION)
      .write.mode("append").partitionBy(RAW_PARTITION).parquet(raw_dir))
     return read_raw(spark, raw_dir)
 
