@@ -1,11 +1,16 @@
 """Fetch jobs: expand fetch runs into requests, call the API on executors and
-land the results before anything else reads them."""
+land the results before anything else reads them; end-to-end loads chain the
+fetch with the per-asset or bulk load."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snaplake.plans.ingest import load_bulk, load_per_asset
+from snaplake.schemas import RESPONSE_SCHEMA
 from snaplake.session import new_work_dir
+from snaplake.sinks import lake
 from snaplake.sources import fetch as fx
 from snaplake.sources.requests import request_table
 from snaplake.sources.tables import read_table
@@ -35,3 +40,43 @@ def rest_fetch_page(spark: SparkSession, tables_dir: str, *, token: str,
     reqs = request_table(read_table(spark, tables_dir, "fetch_runs"))
     fetched = fx.fetch_pages(reqs, token=token, transport=transport, partitions=partitions)
     return _land(spark, fetched, f"{work}/fetched")
+
+
+def as_responses(spark: SparkSession, fetched: DataFrame, raw_dir: str) -> DataFrame:
+    """Fetched calls as response rows with new response ids.
+
+    Ids are ``monotonically_increasing_id()`` above the largest id already in
+    the raw zone, so they never collide with landed responses.  ``fetched`` is
+    a landed (already written) result, so the ids are computed once."""
+    existing = lake.read_parquet_if_exists(spark, raw_dir, lake.RAW_SCHEMA)
+    start = 0
+    if existing is not None:
+        start = (existing.agg(F.max("response_id")).first()[0] or -1) + 1
+    return fetched.select(
+        (F.monotonically_increasing_id() + F.lit(start)).alias("response_id"),
+        *[c for c in RESPONSE_SCHEMA.fieldNames() if c != "response_id"],
+    )
+
+
+def per_asset_fetch_load(spark: SparkSession, tables_dir: str, *, token: str,
+                         transport: fx.Transport | None = None, work_dir: str | None = None,
+                         partitions: int | None = None) -> DataFrame:
+    """Fetch every per-asset request of the fetch runs, land the responses,
+    and load the accepted ones into the per-asset history."""
+    work = work_dir or new_work_dir(spark, "per_asset_fetch_load")
+    fetched = rest_fetch_per_key(spark, tables_dir, token=token, transport=transport,
+                                 work_dir=f"{work}/fetch", partitions=partitions)
+    raw = lake.land_raw(spark, as_responses(spark, fetched, f"{work}/raw"), f"{work}/raw")
+    return load_per_asset(spark, raw, work)
+
+
+def bulk_fetch_load(spark: SparkSession, tables_dir: str, *, token: str,
+                    transport: fx.Transport | None = None, work_dir: str | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Fetch one page per bulk run, land the responses, and load the accepted
+    ones into the day-partitioned bulk history."""
+    work = work_dir or new_work_dir(spark, "bulk_fetch_load")
+    fetched = rest_fetch_page(spark, tables_dir, token=token, transport=transport,
+                              work_dir=f"{work}/fetch", partitions=partitions)
+    raw = lake.land_raw(spark, as_responses(spark, fetched, f"{work}/raw"), f"{work}/raw")
+    return load_bulk(spark, raw, work)

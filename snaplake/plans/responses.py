@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.classes import utc_date
 from snaplake.functions.numbers import lenient_double, whole_long
 from snaplake.operators import normalize, reports
 from snaplake.schemas import API_FIELDS, DOUBLE_FIELDS, NESTED_FIELD
@@ -33,9 +32,18 @@ def skip_failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "response_id", "run_id", "request_key", "status", "reason")
 
 
-def require_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs that must fail because a response was rejected."""
-    return reports.require_records(_responses(spark, tables_dir))
+class RejectedResponsesError(RuntimeError):
+    """A run holds rejected responses and strict loading was asked for."""
+
+
+def require_records(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Runs that must fail because a response was rejected.  With ``strict``
+    the job raises when any such run exists, before anything is appended."""
+    runs = reports.require_records(_responses(spark, tables_dir))
+    if strict and not runs.isEmpty():
+        sample = [r.run_id for r in runs.limit(10).collect()]
+        raise RejectedResponsesError(f"runs with rejected responses, e.g. {sample}")
+    return runs
 
 
 def response_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +144,3 @@ def coerce_long(spark: SparkSession, tables_dir: str, strict: bool = False) -> D
     return recs.select("response_id", "pos", text.alias("rank_text"),
                        whole_long(text, strict=strict).alias("rank"))
 
-
-def fetch_dates(responses: DataFrame) -> DataFrame:
-    return responses.select(utc_date("fetched_at").alias("fetch_date")).distinct()

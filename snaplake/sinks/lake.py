@@ -66,15 +66,20 @@ def land_raw(spark: SparkSession, responses: DataFrame, raw_dir: str) -> DataFra
     """Store responses verbatim in the raw zone, partitioned by UTC fetch date.
 
     Copies of a response collapse to one, and a response already landed is not
-    written again (anti join on ``fetch_date, response_id`` against the zone, so
-    only the touched dates are read).  Returns the raw zone read back.
+    written again.  Copies share their fetch time, so deduplicating on
+    ``(fetch_date, response_id)`` is the same as on ``response_id`` and leaves
+    the rows partitioned on the anti join's keys.  Only the days present in the
+    new rows are read from the zone (partition pruning), so landing cost does
+    not grow with the zone's history.  Returns the raw zone read back.
     """
-    rows = responses.select(*RESPONSE_SCHEMA.fieldNames()).dropDuplicates(["response_id"])
-    rows = rows.withColumn(RAW_PARTITION, utc_date("fetched_at"))
+    rows = (responses.select(*RESPONSE_SCHEMA.fieldNames())
+            .withColumn(RAW_PARTITION, utc_date("fetched_at"))
+            .dropDuplicates([RAW_PARTITION, "response_id"]))
     existing = read_parquet_if_exists(spark, raw_dir, RAW_SCHEMA)
     if existing is not None:
-        rows = rows.join(existing.select(RAW_PARTITION, "response_id"),
-                         [RAW_PARTITION, "response_id"], "left_anti")
+        days = [r[0] for r in rows.select(RAW_PARTITION).distinct().collect()]
+        landed = existing.filter(F.col(RAW_PARTITION).isin(days)).select(RAW_PARTITION, "response_id")
+        rows = rows.join(landed, [RAW_PARTITION, "response_id"], "left_anti")
     # rebalance: adaptive execution splits a heavy day over several files and
     # merges light days, instead of one task (and one file) per day.
     (rows.hint("rebalance", RAW_PARTITION)

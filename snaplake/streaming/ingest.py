@@ -58,7 +58,7 @@ def start_per_asset_ingest(stream: DataFrame, table_dir: str, rejected_dir: str,
             spark = batch.sparkSession
             write_batch(classify(batch, "run_id", "request_key", "status", "fetched_at")
                         .filter(F.col("reason") != J.OK), rejected_dir, batch_id)
-            records = accepted_records(batch, profile=PER_ASSET)
+            records = accepted_records(batch, profile=PER_ASSET).persist()
             rows = normalize.per_asset_rows(records, record_keys(records))
             current = read_parquet_if_exists(spark, table_dir, merge=True)
             if current is not None:
@@ -67,6 +67,7 @@ def start_per_asset_ingest(stream: DataFrame, table_dir: str, rejected_dir: str,
                 if changed:
                     raise SchemaChangeError(f"column types would change: {changed}")
             write_batch(rows, table_dir, batch_id)
+            records.unpersist()
         finally:
             batch.unpersist()
 
