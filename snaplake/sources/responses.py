@@ -48,33 +48,54 @@ def classify(responses: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def accepted_records(
+def parsed_responses(
     responses: DataFrame,
     *,
     profile: str | None = None,
     exact_text: bool = False,
     columns: tuple[str, ...] = ("run_id", "request_key", "fetched_at"),
+    deduplicate: bool = True,
 ) -> DataFrame:
-    """One row per record of every accepted response.
-
-    Columns: ``response_id``, the requested ``columns``, ``pos`` (0-based place
-    in ``data``) and ``rec``, a map of field name to field text.  With
-    ``exact_text`` the texts are exactly as written in the body; otherwise
-    unquoted numbers may be re-spelled (their value is unchanged), which saves
-    a second parse.
-    """
-    rows = distinct_responses(
-        select_profile(responses, profile).select("response_id", "status", "body", *columns)
-    )
+    """Each response parsed once: ``response_id``, the requested ``columns``,
+    ``reason`` and ``recs`` (the records of ``data`` as maps of field name to
+    text).  With ``exact_text`` the texts are exactly as written in the body;
+    otherwise unquoted numbers may be re-spelled (value unchanged), which
+    saves a second parse.  ``deduplicate=False`` skips the shuffle that drops
+    copies, for inputs already unique per response (a landed raw zone)."""
+    rows = select_profile(responses, profile).select("response_id", "status", "body", *columns)
+    if deduplicate:
+        rows = distinct_responses(rows)
     v = J.parsed_body("body")
-    rows = rows.select(
+    return rows.select(
         "response_id", *columns,
         J.response_reason("status", v).alias("reason"),
         (J.exact_records("body") if exact_text else J.typed_records(v)).alias("recs"),
-    ).filter(F.col("reason") == J.OK)
-    return rows.select(
-        "response_id", *columns, F.posexplode("recs").alias("pos", "rec")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    )
+
+
+def records_of(parsed: DataFrame, columns: tuple[str, ...] = ("run_id", "request_key", "fetched_at")) -> DataFrame:
+    """One row per record of the accepted responses of :func:`parsed_responses`:
+    ``response_id``, ``columns``, ``pos`` (0-based place in ``data``), ``rec``."""
+    return (
+        parsed.filter(F.col("reason") == J.OK)
+        .select("response_id", *columns, F.posexplode("recs").alias("pos", "rec"))
+        .withColumn("pos", F.col("pos").cast("int"))
+    )
+
+
+def accepted_records(
+    responses: DataFrame,
+    *,
+    profile: str | None = None,
+    exact_text: bool = False,
+    columns: tuple[str, ...] = ("run_id", "request_key", "fetched_at"),
+    deduplicate: bool = True,
+) -> DataFrame:
+    """One row per record of every accepted response (see
+    :func:`parsed_responses` and :func:`records_of`)."""
+    parsed = parsed_responses(responses, profile=profile, exact_text=exact_text, columns=columns,
+                              deduplicate=deduplicate)
+    return records_of(parsed, columns)
 
 
 def record_field(name: str, rec: str = "rec") -> Column:

@@ -122,5 +122,17 @@ def test_stateful_streams_survive_restarts(spark, small_tables, scratch):
                      quality.quality_summary(everything).collect())
     assert_same_rows(read_snapshot(spark, f"{scratch}/counts").collect(),
                      reports.daily_status_counts(everything).collect())
-    assert_same_rows(spark.read.parquet(f"{scratch}/dedup").collect(),
+    assert_same_rows(state.read_clean_table(spark, f"{scratch}/dedup").collect(),
                      everything.select(*PER_ASSET_COLUMNS).distinct().collect())
+
+
+def test_dedup_append_batch_replay_is_exactly_once(spark, small_tables, scratch):
+    hist = read_table(spark, small_tables, "asset_history")
+    first, second = hist.limit(300), hist
+    append = state.dedup_appender(f"{scratch}/clean")
+    append(first, 0)
+    append(first, 0)  # a replayed batch
+    append(second, 1)
+    append(second, 1)
+    got = state.read_clean_table(spark, f"{scratch}/clean")
+    assert_same_rows(got.collect(), hist.select(*PER_ASSET_COLUMNS).distinct().collect())
