@@ -1,12 +1,12 @@
 """Incremental ingestion of the raw zone.
 
-Each landed response is loaded once: a streaming ``dropDuplicates`` on
-``response_id`` (state kept in the checkpoint) drops copies landed twice, and
-the checkpointed file source never re-reads a processed file.  Outputs are
-exactly-once: the bulk and quarantine tables use Spark's file sink (its commit
-log ignores replayed batches); the per-asset table, whose columns follow the
-fields the records carry, is written per batch through
-:mod:`snaplake.streaming.output`.
+The checkpointed file source never re-reads a processed raw file.  A response
+landed twice is loaded once: each job keeps a ledger of loaded response ids,
+partitioned by fetch day, and every micro-batch anti-joins only the days it
+touches (see :mod:`snaplake.streaming.output`), so no streaming state grows
+with the number of responses.  Every output is written per micro-batch into
+partitions named by the batch id and replaced on replay, so loads are
+exactly-once across failures and restarts.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaplake.functions import json_text as J
 from snaplake.operators import normalize
-from snaplake.sinks.lake import SchemaChangeError, read_parquet_if_exists
-from snaplake.sources.responses import BULK, PER_ASSET, accepted_records, classify, record_keys
-from snaplake.streaming.output import write_batch
+from snaplake.sinks.lake import SchemaChangeError, overwrite_partitions, read_parquet_if_exists
+from snaplake.sources.responses import BULK, PER_ASSET, parsed_responses, record_keys, records_of, select_profile
+from snaplake.streaming.output import BATCH_PARTITION, record_loaded, unseen_responses, write_batch
+
+LANDED = ("run_id", "request_key", "status", "fetched_at")
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -28,37 +30,62 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
+    return df.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("long"))
+
+
+def quarantine_loader(out_dir: str, ledger_dir: str):
+    """Per-micro-batch function of :func:`start_quarantine`."""
+    def load(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_responses(batch, ledger_dir, batch_id).persist()
+        try:
+            parsed = parsed_responses(new, columns=LANDED, deduplicate=False)
+            rejected = parsed.filter(F.col("reason") != J.OK).select(
+                "response_id", "request_key", "reason", "fetched_at")
+            overwrite_partitions(_with_batch(rejected, batch_id), out_dir, [BATCH_PARTITION])
+            record_loaded(new, ledger_dir, batch_id)
+        finally:
+            new.unpersist()
+    return load
+
+
 def start_quarantine(stream: DataFrame, out_dir: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Route every response that is not ``ok`` to the quarantine table, once."""
-    rejected = classify(stream, "request_key", "fetched_at").filter(F.col("reason") != J.OK).select(
-        "response_id", "request_key", "reason", "fetched_at")
-    return _start(rejected.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+    return _start(stream.writeStream.foreachBatch(quarantine_loader(out_dir, f"{checkpoint}/ledger")),
                   checkpoint, available_now)
 
 
+def bulk_loader(table_dir: str, ledger_dir: str):
+    """Per-micro-batch function of :func:`start_bulk_ingest`."""
+    def load(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_responses(select_profile(batch, BULK), ledger_dir, batch_id).persist()
+        try:
+            parsed = parsed_responses(new, columns=("fetched_at",), deduplicate=False)
+            rows = normalize.bulk_rows(records_of(parsed, ("fetched_at",)))
+            overwrite_partitions(_with_batch(rows, batch_id), table_dir, ["ingestion_date", BATCH_PARTITION])
+            record_loaded(new, ledger_dir, batch_id)
+        finally:
+            new.unpersist()
+    return load
+
+
 def start_bulk_ingest(stream: DataFrame, table_dir: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Load accepted bulk responses into the bulk history, partitioned by day."""
-    rows = normalize.bulk_rows(accepted_records(stream, profile=BULK, columns=("fetched_at",)))
-    return _start(rows.writeStream.format("parquet").option("path", table_dir)
-                  .partitionBy("ingestion_date").outputMode("append"), checkpoint, available_now)
-
+    return _start(stream.writeStream.foreachBatch(bulk_loader(table_dir, f"{checkpoint}/ledger")),
+                  checkpoint, available_now)
 
-def start_per_asset_ingest(stream: DataFrame, table_dir: str, rejected_dir: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Load accepted per-asset responses into the per-asset history and report
-    the rejected ones.  Each micro-batch types its records with the fields
-    they carry; a new field widens the table, a changed type fails the batch."""
-    deduped = stream.filter(F.col("request_key").isNotNull()).dropDuplicates(["response_id"])
 
+def per_asset_loader(table_dir: str, rejected_dir: str, ledger_dir: str):
+    """Per-micro-batch function of :func:`start_per_asset_ingest`."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        new = unseen_responses(select_profile(batch, PER_ASSET), ledger_dir, batch_id)
+        parsed = parsed_responses(new, columns=LANDED, deduplicate=False).persist()
         try:
             spark = batch.sparkSession
-            write_batch(classify(batch, "run_id", "request_key", "status", "fetched_at")
-                        .filter(F.col("reason") != J.OK), rejected_dir, batch_id)
-            records = accepted_records(batch, profile=PER_ASSET).persist()
+            write_batch(parsed.filter(F.col("reason") != J.OK).drop("recs"), rejected_dir, batch_id)
+            records = records_of(parsed, LANDED)
             rows = normalize.per_asset_rows(records, record_keys(records))
             current = read_parquet_if_exists(spark, table_dir, merge=True)
             if current is not None:
@@ -67,8 +94,16 @@ def start_per_asset_ingest(stream: DataFrame, table_dir: str, rejected_dir: str,
                 if changed:
                     raise SchemaChangeError(f"column types would change: {changed}")
             write_batch(rows, table_dir, batch_id)
-            records.unpersist()
+            record_loaded(new, ledger_dir, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
+    return load
 
-    return _start(deduped.writeStream.foreachBatch(load), checkpoint, available_now)
+
+def start_per_asset_ingest(stream: DataFrame, table_dir: str, rejected_dir: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Load accepted per-asset responses into the per-asset history and report
+    the rejected ones.  Each micro-batch types its records with the fields
+    they carry; a new field widens the table, a changed type fails the batch."""
+    return _start(stream.writeStream.foreachBatch(
+        per_asset_loader(table_dir, rejected_dir, f"{checkpoint}/ledger")), checkpoint, available_now)

@@ -74,18 +74,36 @@ def test_streaming_bulk_and_quarantine_each_response_once(spark, small_tables, s
     lake.read_raw(spark, raw).limit(30).write.mode("append").partitionBy("fetch_date").parquet(raw)
     run()
     run()
-    q = spark.read.parquet(f"{scratch}/q")
+    q = spark.read.parquet(f"{scratch}/q").drop("load_batch")
     assert q.count() == q.select("response_id").distinct().count()
     from snaplake.operators.reports import response_reasons
     want_q = response_reasons(responses).filter("reason <> 'ok'").select("response_id", "request_key", "reason")
     assert_same_rows(q.select("response_id", "request_key", "reason").collect(), want_q.collect())
     bulk = spark.read.parquet(f"{scratch}/bulk").select(*BULK_COLUMNS)
+    assert bulk.count() == want_count(spark, responses)
     from snaplake.operators.normalize import bulk_rows
     from snaplake.sources.responses import accepted_records
     want_b = bulk_rows(accepted_records(responses, profile="bulk", columns=("fetched_at",)))
     assert_same_rows(bulk.collect(), want_b.collect())
 
 
+def want_count(spark, responses):
+    from snaplake.operators.normalize import bulk_rows
+    from snaplake.sources.responses import accepted_records
+    return bulk_rows(accepted_records(responses, profile="bulk", columns=("fetched_at",))).count()
+
+
+def test_quarantine_batch_replay_is_exactly_once(spark, small_tables, scratch):
+    responses = read_table(spark, small_tables, "api_responses")
+    raw = lake.land_raw(spark, responses, f"{scratch}/raw")
+    load = stream_ingest.quarantine_loader(f"{scratch}/q", f"{scratch}/ledger")
+    load(raw, 0)
+    load(raw, 0)  # replay of the same batch
+    load(raw, 1)  # the same responses landed again later
+    q = spark.read.parquet(f"{scratch}/q")
+    assert q.count() == q.select("response_id").distinct().count() > 0
+
+
 def _write_history_in_chunks(spark, tables, folder):
     """History rows as three files: newest first, so older rows arrive late."""
     hist = read_table(spark, tables, "asset_history")
