@@ -19,7 +19,8 @@ DOUBLE_CASES = [
 LONG_CASES = [
     ("7", 7), ("7.0", 7), ("+7", 7), ("1e3", 1000), ("9007199254740993", 9007199254740993),
     ("n/a", None), ("1.5", None), ("", None), (None, None), ("inf", None), (" 12 ", 12),
-    ("-3", -3), ("99999999999999999999", None),
+    ("-3", -3), ("99999999999999999999", None), ("1e-30", None), ("7.0000000000000000000001", None),
+    (".5e1", 5), ("-0.0", 0), ("1e99999", None), ("120e-1", 12), ("0e-50", 0),
 ]
 
 
