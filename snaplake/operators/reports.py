@@ -197,3 +197,57 @@ def field_name_map(records: DataFrame, rule: str) -> DataFrame:
     clashes = mapped.groupBy(target).agg(F.count(F.lit(1)).alias("n"))
     return (mapped.join(clashes, target)
             .select("source_name", target, (F.col("n") > 1).alias("collides")))
+
+
+# ------------------------------------------------------------ coverage reports
+
+
+def snapshot_gaps(history: DataFrame, min_gap_hours: float = 6.0) -> DataFrame:
+    """Stretches longer than ``min_gap_hours`` without any snapshot of an asset.
+
+    One row per pair of consecutive distinct snapshot times of an id that lie
+    more than ``min_gap_hours`` apart: ``id, gap_start, gap_end, gap_hours``.
+
+    Times are cut into buckets ``min_gap_hours`` wide.  Two times in one bucket
+    are less than a bucket apart, so only the step from one non-empty bucket's
+    last time to the next non-empty bucket's first time can be a gap.  Each id
+    is therefore reduced to one (first, last) row per bucket by partial
+    aggregation before any shuffle, and the ordered pass runs over buckets,
+    not rows: a hot asset costs as many rows as its time span has buckets.
+    """
+    width = int(round(min_gap_hours * 3_600_000_000))
+    if width <= 0:
+        raise ValueError("min_gap_hours must be positive")
+    micros = F.unix_micros("ingestion_timestamp")
+    buckets = (
+        history.filter(F.col("id").isNotNull() & F.col("ingestion_timestamp").isNotNull())
+        .groupBy("id", F.floor(micros / F.lit(width)).alias("bucket"))
+        .agg(F.min("ingestion_timestamp").alias("first_ts"), F.max("ingestion_timestamp").alias("last_ts"))
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("id").orderBy("bucket")
+    steps = buckets.select("id", F.lag("last_ts").over(w).alias("gap_start"), F.col("first_ts").alias("gap_end"))
+    hours = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(3_600_000_000.0)
+    return (steps.filter(F.col("gap_start").isNotNull())
+            .select("id", "gap_start", "gap_end", hours.alias("gap_hours"))
+            .filter(F.col("gap_hours") > F.lit(float(min_gap_hours))))
+
+
+def rank_changes(history: DataFrame, min_move: int = 2) -> DataFrame:
+    """Assets whose rank moved by more than ``min_move`` places within a UTC
+    day, from the day's first snapshot to its last (rows with a rank only).
+    One aggregation: ``min``/``max`` over structs led by (time, source file)."""
+    snap = F.struct(F.col("ingestion_timestamp").alias("ts"), F.col("source_file").alias("sf"),
+                    F.col("rank").alias("r"))
+    daily = (
+        history.filter(F.col("id").isNotNull() & F.col("ingestion_timestamp").isNotNull()
+                       & F.col("rank").isNotNull())
+        .groupBy(F.col("id").alias("cod_id"), utc_date("ingestion_timestamp").alias(REFERENCE_DATE))
+        .agg(F.min(snap).alias("first"), F.max(snap).alias("last"), F.count(F.lit(1)).alias("n_snapshots"))
+    )
+    return daily.select(
+        "cod_id", REFERENCE_DATE,
+        F.col("first.r").alias("first_rank"), F.col("last.r").alias("last_rank"),
+        (F.col("last.r") - F.col("first.r")).alias("rank_move"), "n_snapshots",
+    ).filter(F.abs(F.col("rank_move")) > F.lit(min_move))

@@ -95,3 +95,13 @@ def approx_distinct_assets_daily(spark: SparkSession, tables_dir: str) -> DataFr
 def cross_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest state per asset in the per-asset history against the bulk history."""
     return reports.cross_path_reconciliation(_assets(spark, tables_dir), _bulk(spark, tables_dir))
+
+
+def snapshot_gaps(spark: SparkSession, tables_dir: str, min_gap_hours: float = 6.0) -> DataFrame:
+    """Stretches of more than ``min_gap_hours`` without a snapshot, per asset."""
+    return reports.snapshot_gaps(_assets(spark, tables_dir), min_gap_hours)
+
+
+def rank_changes(spark: SparkSession, tables_dir: str, min_move: int = 2) -> DataFrame:
+    """Assets whose rank moved by more than ``min_move`` places within a UTC day."""
+    return reports.rank_changes(_assets(spark, tables_dir), min_move)
