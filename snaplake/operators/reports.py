@@ -251,3 +251,47 @@ def rank_changes(history: DataFrame, min_move: int = 2) -> DataFrame:
         F.col("first.r").alias("first_rank"), F.col("last.r").alias("last_rank"),
         (F.col("last.r") - F.col("first.r")).alias("rank_move"), "n_snapshots",
     ).filter(F.abs(F.col("rank_move")) > F.lit(min_move))
+
+
+def price_change_check(history: DataFrame, horizon_hours: float = 24.0, tolerance_pct: float = 1.0,
+                       bucket_hours: float = 1.0) -> DataFrame:
+    """Reported 24-hour change against the change computed from the history.
+
+    For every snapshot with an id, a time and a price, the reference is the
+    asset's latest snapshot with a positive price at or before
+    ``horizon_hours`` earlier (ties on time to the greatest source file).
+    Snapshots with a reference give one row: the two prices and times, the
+    computed change in percent, the reported ``change_percent24_hr``, their
+    difference and whether it is within ``tolerance_pct`` points.
+    """
+    from snaplake.operators.asof import asof_latest
+
+    def valid(c: str):
+        return F.col(c).isNotNull() & ~F.isnan(F.col(c))
+
+    probes = history.filter(F.col("id").isNotNull() & F.col("ingestion_timestamp").isNotNull()
+                            & valid("price_usd")).select(
+        "id", "ingestion_timestamp", "source_file", "price_usd", "change_percent24_hr")
+    refs = history.filter(F.col("id").isNotNull() & F.col("ingestion_timestamp").isNotNull()
+                          & valid("price_usd") & (F.col("price_usd") > 0)).select(
+        "id", F.col("ingestion_timestamp").alias("ref_ts"), F.col("source_file").alias("ref_sf"),
+        F.col("price_usd").alias("ref_price"))
+    horizon_us = int(round(horizon_hours * 3_600_000_000))
+    matched = asof_latest(
+        probes, refs, key="id",
+        probe_time_us=F.unix_micros("ingestion_timestamp") - F.lit(horizon_us),
+        ref_time="ref_ts", ref_order=["ref_sf"], ref_values=["ref_price"],
+        bucket_us=int(round(bucket_hours * 3_600_000_000)),
+    ).filter(F.col("ref").isNotNull())
+    computed = (F.col("price_usd") / F.col("ref.ref_price") - F.lit(1.0)) * F.lit(100.0)
+    return matched.select(
+        F.col("id").alias("cod_id"),
+        F.col("ingestion_timestamp").alias("dt_hr_ingestao"),
+        F.col("source_file").alias("arquivo_ref"),
+        F.col("price_usd").alias("preco_usd"),
+        F.col("ref.ref_ts").alias("ref_dt_hr_ingestao"),
+        F.col("ref.ref_price").alias("ref_preco_usd"),
+        computed.alias("computed_change_pct"),
+        F.col("change_percent24_hr").alias("percent_mudanca_24hrs"),
+    ).withColumn("diff_pct", F.col("percent_mudanca_24hrs") - F.col("computed_change_pct")).withColumn(
+        "consistent", F.coalesce(F.abs(F.col("diff_pct")) <= F.lit(tolerance_pct), F.lit(False)))

@@ -105,3 +105,10 @@ def snapshot_gaps(spark: SparkSession, tables_dir: str, min_gap_hours: float = 6
 def rank_changes(spark: SparkSession, tables_dir: str, min_move: int = 2) -> DataFrame:
     """Assets whose rank moved by more than ``min_move`` places within a UTC day."""
     return reports.rank_changes(_assets(spark, tables_dir), min_move)
+
+
+def price_change_check(spark: SparkSession, tables_dir: str, horizon_hours: float = 24.0,
+                       tolerance_pct: float = 1.0) -> DataFrame:
+    """Reported 24-hour change of each snapshot against the change computed
+    from the asset's price ``horizon_hours`` earlier."""
+    return reports.price_change_check(_assets(spark, tables_dir), horizon_hours, tolerance_pct)
