@@ -195,3 +195,16 @@ def test_dedup_rewrite_switches_table(spark, tables, scratch):
     assert n == read_table(spark, tables, "asset_history").distinct().count()
     again = lake_jobs.history_dedup_rewrite(spark, tables, work_dir=f"{scratch}/2", table_name="t_clean_test")
     assert again.count() == n
+
+
+def test_load_fails_on_a_declared_type_mismatch(spark, tables):
+    from snaplake.operators.quality import schema_validation
+    from snaplake.plans.ingest import validate_batch
+
+    aliases = read_table(spark, tables, "column_aliases")
+    good = read_table(spark, tables, "bulk_history")
+    validate_batch(spark, good, aliases, "bulk")
+    bad = good.withColumn("rank", F.col("rank").cast("double"))
+    with pytest.raises(ValueError, match="bulk.rank expected bigint got double"):
+        validate_batch(spark, bad, aliases, "bulk")
+    assert schema_validation(spark, aliases, {"bulk": bad}).filter("NOT ok AND profile = 'bulk'").count() == 1
