@@ -90,5 +90,8 @@ def exact_records(body: Column | str) -> Column:
 
 
 def envelope_timestamp(v: Column) -> Column:
-    """The envelope's integer ``timestamp`` member (epoch milliseconds)."""
-    return F.try_variant_get(v, "$.timestamp", "bigint")
+    """The envelope's integer ``timestamp`` member (epoch milliseconds); NULL
+    when absent or not a JSON integer."""
+    member = F.try_variant_get(v, "$.timestamp", "variant")
+    is_integer = F.schema_of_variant(member).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    return F.when(is_integer, F.try_variant_get(v, "$.timestamp", "bigint"))

@@ -26,6 +26,9 @@ _CSV_OPTIONS = {
 # A quoted field (with doubled quotes inside); removed before counting commas.
 _QUOTED_FIELD = r'"(?:[^"]|"")*"'
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+# ISO-8601 date and time with an explicit offset (so the instant never depends
+# on the session time zone).
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def field_count(line: Column) -> Column:
@@ -40,7 +43,7 @@ def _typed(text: Column, data_type: str) -> Column:
     if data_type == "double":
         return lenient_double(text)
     if data_type == "timestamp":
-        return text.try_cast("timestamp")
+        return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
     if data_type == "date":
         return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
     return text

@@ -136,3 +136,11 @@ def test_exact_records_keep_number_text(spark):
 def test_response_reason(spark, status, body, reason):
     df = spark.createDataFrame([(status, body)], "status int, body string")
     assert df.select(J.response_reason("status", J.parsed_body("body"))).first()[0] == reason
+
+
+def test_envelope_timestamp_only_for_integers(spark):
+    # Made-up envelopes for the test.
+    bodies = ['{"data": [], "timestamp": 1767250953340}', '{"timestamp": "17"}', '{"timestamp": 1.5}', "{}"]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = [r[0] for r in df.orderBy("i").select(J.envelope_timestamp(J.parsed_body("body"))).collect()]
+    assert got == [1767250953340, None, None, None]

@@ -72,8 +72,10 @@ def _made_up_lines():
             'beta,,,  spaced  ,1,2,3,4,5,6,7,,2026-03-09T01:00:00+00:00,2026-03-09,assets_api']
     short = [header, "gamma,1,G,Gamma,1,2,3"]
     bad_rank = [header, "delta,1.5,D,Delta,1,2,3,4,5,6,7,e,2026-03-09T01:00:00+00:00,2026-03-09,assets_api"]
+    no_offset = [header, "eps,1,E,Eps,1,2,3,4,5,6,7,e,2026-03-09T01:00:00,2026-03-09,assets_api"]
     rows = []
-    for name, lines in [("good.csv", good), ("short.csv", short), ("bad.csv", bad_rank), ("empty.csv", [header])]:
+    for name, lines in [("good.csv", good), ("short.csv", short), ("bad.csv", bad_rank), ("empty.csv", [header]),
+                        ("nooffset.csv", no_offset)]:
         rows += [(name, i + 1, line) for i, line in enumerate(lines)]
     return rows
 
@@ -88,7 +90,7 @@ def test_staged_csv_rules(spark):
     assert a.ingestion_timestamp == dt.datetime(2026, 3, 9, 1, 0, 0, 123456)
     assert good[3].name == "  spaced  " and good[3].rank is None and good[3].symbol is None
     quarantined = {(r.file_name, r.line_no) for r in staged_csv.quarantined_lines(parsed).collect()}
-    assert quarantined == {("short.csv", 2), ("bad.csv", 2)}
+    assert quarantined == {("short.csv", 2), ("bad.csv", 2), ("nooffset.csv", 2)}
     loaded = staged_csv.loadable_rows(parsed)
     assert loaded.count() == 2 and loaded.columns == BULK_COLUMNS
 
