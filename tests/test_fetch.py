@@ -63,3 +63,16 @@ def test_fetch_and_load_end_to_end(spark, scratch, tmp_path):
     bulk = fetch.bulk_fetch_load(spark, str(tables), token=TOKEN, transport=fake_transport,
                                  work_dir=f"{scratch}/b")
     assert sorted(r.id for r in bulk.collect()) == ["alpha", "beta"]
+
+
+def test_fetch_with_concurrency_keeps_every_row(spark):
+    reqs = request_table(spark.createDataFrame(RUNS, SCHEMA))
+    rows = fx.fetch_per_key(reqs, token=TOKEN, transport=fake_transport, concurrency=4).collect()
+    assert sorted(r.seq for r in rows) == [1, 2, 3, 4]
+
+
+def test_missing_url_fails_the_fetch(spark):
+    reqs = request_table(spark.createDataFrame(
+        [(9, "per_asset", "alpha", None, 100, 0, None)], SCHEMA))
+    with pytest.raises(Exception, match="has no URL"):
+        fx.fetch_per_key(reqs, token=TOKEN, transport=fake_transport).collect()
