@@ -118,8 +118,13 @@ def flatten_records(responses: DataFrame) -> DataFrame:
     written (bare numbers are quoted before parsing); arrays are rendered as
     compact JSON of the original value; JSON null gives NULL.  Objects are
     expanded one level per step, and steps repeat until no object is left, so
-    any depth is handled exactly.
+    any depth is handled exactly.  Each level is checkpointed into the
+    session's shared folder, which bounds the plan's lineage and makes the
+    emptiness test per level cheap.
     """
+    from snaplake.session import shared_root
+
+    shared_root(responses.sparkSession)  # makes sure a checkpoint folder is set
     obj_t, arr_t = "map<string,variant>", "array<variant>"
     rows = responses.select(
         "response_id",
@@ -147,7 +152,7 @@ def flatten_records(responses: DataFrame) -> DataFrame:
             .otherwise(F.concat(F.col("path"), F.lit("."), F.col("k"))).alias("path"),
             F.col("qc").alias("qv"),
             F.element_at("vmap", F.col("k")).alias("vv"),
-        ).persist()
+        ).checkpoint()
         is_obj = F.try_variant_get("qv", "$", obj_t).isNotNull()
         is_arr = F.try_variant_get("qv", "$", arr_t).isNotNull()
         leaves.append(level.filter(~is_obj).select(

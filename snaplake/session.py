@@ -35,6 +35,8 @@ def shared_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="snaplake-")
         sc.setCheckpointDir(root)
         spark.conf.set(_CHECKPOINT_CONF, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)  # DataFrame.checkpoint() writes under the same shared folder
     return root.rstrip("/")
 
 
