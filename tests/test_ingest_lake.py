@@ -20,12 +20,19 @@ from tests.test_responses import accepted, as_double, as_long, text
 UTC = dt.timezone.utc
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def table_set(request, data_root):
+    """The main table set and the one with NULLs, copies and repeated keys."""
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def response_rows(spark, tables):
-    return read_table(spark, tables, "api_responses").collect()
+def response_rows(spark, table_set):
+    return read_table(spark, table_set, "api_responses").collect()
 
 
-def test_per_asset_ingest_typed_rows(spark, tables, response_rows, scratch):
+def test_per_asset_ingest_typed_rows(spark, table_set, response_rows, scratch):
+    tables = table_set
     got = ingest.per_asset_ingest(spark, tables, work_dir=scratch)
     assert got.columns == ["id", "rank", "symbol", "name", "supply", "max_supply", "market_cap_usd",
                            "volume_usd24_hr", "price_usd", "change_percent24_hr", "vwap24_hr", "explorer",
@@ -46,7 +53,8 @@ def test_per_asset_ingest_typed_rows(spark, tables, response_rows, scratch):
     assert rejected.filter("reason = 'ok'").count() == 0 and rejected.count() > 0
 
 
-def test_bulk_ingest_fails_whole_runs(spark, tables, response_rows, scratch):
+def test_bulk_ingest_fails_whole_runs(spark, table_set, response_rows, scratch):
+    tables = table_set
     got = ingest.bulk_ingest(spark, tables, work_dir=scratch)
     assert got.columns == BULK_COLUMNS
     ok_ids = {rid for rid, _, _ in accepted(response_rows, "bulk")}

@@ -78,6 +78,12 @@ def accepted(rows, profile=None):
     return [(rid, r, recs) for rid, (r, recs) in seen.items() if recs is not None]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """The main table set and the one with NULLs, copies and repeated keys."""
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def response_rows(spark, tables):
     return read_table(spark, tables, "api_responses").collect()
