@@ -8,11 +8,11 @@ copies of a response afterwards, so bodies never cross a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions import json_text as J
-from snaplake.functions.classes import market_cap_band, price_status, utc_date
+from snaplake.functions.classes import market_cap_band, price_status, utc_date, utc_wall_clock
 from snaplake.functions.names import lower_name_col, snake_case_col
 from snaplake.operators.latest import latest_assets, latest_bulk
 from snaplake.schemas import MARKET_CAP_BAND, PRICE_STATUS, REFERENCE_DATE
@@ -295,3 +295,77 @@ def price_change_check(history: DataFrame, horizon_hours: float = 24.0, toleranc
         F.col("change_percent24_hr").alias("percent_mudanca_24hrs"),
     ).withColumn("diff_pct", F.col("percent_mudanca_24hrs") - F.col("computed_change_pct")).withColumn(
         "consistent", F.coalesce(F.abs(F.col("diff_pct")) <= F.lit(tolerance_pct), F.lit(False)))
+
+
+# ------------------------------------------------------------ dashboard series
+
+
+def _valid(c: str) -> Column:
+    return F.col(c).isNotNull() & ~F.isnan(F.col(c))
+
+
+def _snapshot(value: str) -> Column:
+    """A snapshot ordered by time, then source file, then the value."""
+    return F.struct(F.col("ingestion_timestamp").alias("ts"), F.col("source_file").alias("sf"),
+                    F.col(value).alias("v"))
+
+
+def hourly_price_ohlc(history: DataFrame) -> DataFrame:
+    """Hourly price candles per asset: open, high, low and close price and the
+    number of snapshots in each UTC hour.  One aggregation with map-side
+    partial aggregation; open and close are the first and last snapshots by
+    (time, source file)."""
+    wall = utc_wall_clock("ingestion_timestamp")
+    return (
+        history.filter(F.col("id").isNotNull() & F.col("ingestion_timestamp").isNotNull() & _valid("price_usd"))
+        .groupBy(F.col("id").alias("cod_id"), utc_date("ingestion_timestamp").alias(REFERENCE_DATE),
+                 F.hour(wall).cast("int").alias("reference_hour"))
+        .agg(F.min(_snapshot("price_usd")).alias("first"), F.max(_snapshot("price_usd")).alias("last"),
+             F.max("price_usd").alias("high_price"), F.min("price_usd").alias("low_price"),
+             F.count(F.lit(1)).alias("n_snapshots"))
+        .select("cod_id", REFERENCE_DATE, "reference_hour", F.col("first.v").alias("open_price"),
+                "high_price", "low_price", F.col("last.v").alias("close_price"), "n_snapshots")
+    )
+
+
+def _daily_last(history: DataFrame, value: str, keep) -> DataFrame:
+    """Each asset's last snapshot of each UTC day among rows where ``keep`` holds."""
+    return (
+        history.filter(F.col("id").isNotNull() & F.col("ingestion_timestamp").isNotNull() & keep)
+        .groupBy(F.col("id").alias("cod_id"), utc_date("ingestion_timestamp").alias(REFERENCE_DATE))
+        .agg(F.max(_snapshot(value)).alias("last"))
+    )
+
+
+def market_share_daily(history: DataFrame) -> DataFrame:
+    """Each asset's share of the day's total market capitalisation, from its
+    last snapshot of the UTC day with a positive market cap.  The per-day
+    window runs over one row per asset and day."""
+    from pyspark.sql import Window
+
+    last = _daily_last(history, "market_cap_usd", _valid("market_cap_usd") & (F.col("market_cap_usd") > 0))
+    day = Window.partitionBy(REFERENCE_DATE)
+    return last.select(
+        REFERENCE_DATE, "cod_id", F.col("last.v").alias("cap_mercado_usd"),
+        (F.col("last.v") / F.sum(F.col("last.v")).over(day)).alias("market_share"),
+    )
+
+
+def top_movers_daily(history: DataFrame, top: int = 5) -> DataFrame:
+    """Per UTC day, the ``top`` assets with the largest rise and the ``top``
+    with the largest fall of the 24-hour change, judged by each asset's last
+    snapshot of the day with a change; ties go to the smaller id."""
+    from pyspark.sql import Window
+
+    last = _daily_last(history, "change_percent24_hr", _valid("change_percent24_hr"))
+    change = F.col("last.v")
+    movers = last.select(
+        REFERENCE_DATE, "cod_id", change.alias("percent_mudanca_24hrs"),
+        F.when(change > 0, F.lit("UP")).when(change < 0, F.lit("DOWN")).alias("direction"),
+    ).filter(F.col("direction").isNotNull())
+    order = Window.partitionBy(REFERENCE_DATE, "direction").orderBy(
+        F.abs(F.col("percent_mudanca_24hrs")).desc(), F.col("cod_id").asc())
+    return (movers.withColumn("posicao", F.row_number().over(order))
+            .filter(F.col("posicao") <= top)
+            .select(REFERENCE_DATE, "direction", F.col("posicao").cast("int").alias("posicao"), "cod_id",
+                    "percent_mudanca_24hrs"))

@@ -112,3 +112,18 @@ def price_change_check(spark: SparkSession, tables_dir: str, horizon_hours: floa
     """Reported 24-hour change of each snapshot against the change computed
     from the asset's price ``horizon_hours`` earlier."""
     return reports.price_change_check(_assets(spark, tables_dir), horizon_hours, tolerance_pct)
+
+
+def hourly_price_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly open, high, low and close price of each asset."""
+    return reports.hourly_price_ohlc(_assets(spark, tables_dir))
+
+
+def market_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's share of the day's total market capitalisation."""
+    return reports.market_share_daily(_assets(spark, tables_dir))
+
+
+def top_movers_daily(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """Per UTC day, the assets with the largest rise and fall of the 24-hour change."""
+    return reports.top_movers_daily(_assets(spark, tables_dir), top)
