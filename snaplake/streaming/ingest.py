@@ -19,7 +19,9 @@ from snaplake.functions import json_text as J
 from snaplake.operators import normalize
 from snaplake.sinks.lake import SchemaChangeError, overwrite_partitions, read_parquet_if_exists
 from snaplake.sources.responses import BULK, PER_ASSET, parsed_responses, record_keys, records_of, select_profile
-from snaplake.streaming.output import BATCH_PARTITION, record_loaded, unseen_responses, write_batch
+from snaplake.streaming.output import (
+    BATCH_PARTITION, latest_column_types, record_loaded, save_column_types, unseen_responses, write_batch,
+)
 
 LANDED = ("run_id", "request_key", "status", "fetched_at")
 
@@ -77,8 +79,14 @@ def start_bulk_ingest(stream: DataFrame, table_dir: str, checkpoint: str,
                   checkpoint, available_now)
 
 
-def per_asset_loader(table_dir: str, rejected_dir: str, ledger_dir: str):
-    """Per-micro-batch function of :func:`start_per_asset_ingest`."""
+def per_asset_loader(table_dir: str, rejected_dir: str, ledger_dir: str, types_dir: str | None = None):
+    """Per-micro-batch function of :func:`start_per_asset_ingest`.
+
+    Column types of the table are kept next to the ledger, one small file per
+    batch, so checking a batch for type changes costs the same however large
+    the table grows; a table written before the stream is read once."""
+    types_dir = types_dir or f"{ledger_dir}_columns"
+
     def load(batch: DataFrame, batch_id: int) -> None:
         new = unseen_responses(select_profile(batch, PER_ASSET), ledger_dir, batch_id)
         parsed = parsed_responses(new, columns=LANDED, deduplicate=False).persist()
@@ -87,13 +95,17 @@ def per_asset_loader(table_dir: str, rejected_dir: str, ledger_dir: str):
             write_batch(parsed.filter(F.col("reason") != J.OK).drop("recs"), rejected_dir, batch_id)
             records = records_of(parsed, LANDED)
             rows = normalize.per_asset_rows(records, record_keys(records))
-            current = read_parquet_if_exists(spark, table_dir, merge=True)
-            if current is not None:
-                have = {f.name: f.dataType for f in current.schema.fields}
-                changed = [f.name for f in rows.schema.fields if f.name in have and have[f.name] != f.dataType]
-                if changed:
-                    raise SchemaChangeError(f"column types would change: {changed}")
+            have = latest_column_types(spark, types_dir, batch_id)
+            if have is None:
+                current = read_parquet_if_exists(spark, table_dir, merge=True)
+                have = {} if current is None else {
+                    f.name: f.dataType.simpleString() for f in current.schema.fields if f.name != BATCH_PARTITION}
+            batch_types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+            changed = [c for c, t in batch_types.items() if c in have and have[c] != t]
+            if changed:
+                raise SchemaChangeError(f"column types would change: {changed}")
             write_batch(rows, table_dir, batch_id)
+            save_column_types(spark, types_dir, batch_id, {**have, **batch_types})
             record_loaded(new, ledger_dir, batch_id)
         finally:
             parsed.unpersist()

@@ -154,3 +154,19 @@ def test_dedup_append_batch_replay_is_exactly_once(spark, small_tables, scratch)
     append(second, 1)
     got = state.read_clean_table(spark, f"{scratch}/clean")
     assert_same_rows(got.collect(), hist.select(*PER_ASSET_COLUMNS).distinct().collect())
+
+
+def test_per_asset_stream_rejects_a_type_change(spark, small_tables, scratch):
+    from snaplake.sinks.lake import SchemaChangeError
+    from snaplake.streaming.output import latest_column_types, save_column_types
+
+    raw = lake.land_raw(spark, read_table(spark, small_tables, "api_responses"), f"{scratch}/raw")
+    load = stream_ingest.per_asset_loader(f"{scratch}/t", f"{scratch}/rej", f"{scratch}/ledger",
+                                          f"{scratch}/types")
+    load(raw, 0)
+    types = latest_column_types(spark, f"{scratch}/types", 1)
+    assert types["rank"] == "bigint" and types["price_usd"] == "double"
+    # an earlier writer declared rank as text: the next batch must fail
+    save_column_types(spark, f"{scratch}/types", 1, {**types, "rank": "string"})
+    with pytest.raises(SchemaChangeError):
+        load(raw, 2)
