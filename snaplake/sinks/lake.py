@@ -154,22 +154,87 @@ class SchemaChangeError(ValueError):
     """An append would change the type of an existing column."""
 
 
+# Folder, inside a table folder, of its recorded column types.  Names starting
+# with "_" are ignored by Spark's file readers.
+COLUMN_TYPES = "_column_types"
+
+
+def _hadoop(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def save_column_types(spark: SparkSession, types_dir: str, version: int, types: dict[str, str]) -> None:
+    """Record a table's column types as of ``version`` (one small JSON file per
+    version; only a rerun of the same version rewrites it)."""
+    import json
+
+    p, fs = _hadoop(spark, f"{types_dir}/{version:020d}.json")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(types, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def latest_column_types(spark: SparkSession, types_dir: str, before: int | None = None) -> dict[str, str] | None:
+    """The latest recorded column types (before version ``before`` if given),
+    or None when none were recorded."""
+    import json
+
+    p, fs = _hadoop(spark, types_dir)
+    if not fs.exists(p):
+        return None
+    versions = sorted(int(s.getPath().getName().split(".")[0]) for s in fs.listStatus(p)
+                      if s.getPath().getName().endswith(".json"))
+    versions = [v for v in versions if before is None or v < before]
+    if not versions:
+        return None
+    stream = fs.open(spark._jvm.org.apache.hadoop.fs.Path(f"{types_dir}/{versions[-1]:020d}.json"))
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def table_column_types(spark: SparkSession, table_dir: str, types_dir: str | None = None,
+                       before: int | None = None, ignore: tuple[str, ...] = ()) -> dict[str, str]:
+    """Column types of a table: the recorded ones, else (a table written
+    without records) its merged Parquet schema, read once; empty when the
+    table does not exist."""
+    recorded = latest_column_types(spark, types_dir or f"{table_dir}/{COLUMN_TYPES}", before)
+    if recorded is not None:
+        return recorded
+    current = read_parquet_if_exists(spark, table_dir, merge=True)
+    if current is None:
+        return {}
+    return {f.name: f.dataType.simpleString() for f in current.schema.fields if f.name not in ignore}
+
+
+def check_column_types(have: dict[str, str], df: DataFrame) -> dict[str, str]:
+    """Raise when ``df`` would change a column's type; return the widened types."""
+    new = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    changed = [(c, have[c], t) for c, t in new.items() if c in have and have[c] != t]
+    if changed:
+        raise SchemaChangeError(f"column types would change: {changed}")
+    return {**have, **new}
+
+
 def append_evolving(spark: SparkSession, df: DataFrame, table_dir: str) -> None:
     """Append a batch whose columns may differ from the table's.
 
     New columns become nullable columns of the table (earlier rows read NULL);
     columns the batch lacks read NULL for its rows; a column whose type would
-    change is an error.  Readers use Parquet schema merging
-    (:func:`read_table_dir` with ``merge=True``).
+    change is an error.  The table's column types are recorded with each
+    append, so the check reads one small file rather than every Parquet
+    footer.  Readers use Parquet schema merging (:func:`read_table_dir` with
+    ``merge=True``).
     """
-    current = read_parquet_if_exists(spark, table_dir, merge=True)
-    if current is not None:
-        have = {f.name: f.dataType for f in current.schema.fields}
-        changed = [(f.name, have[f.name].simpleString(), f.dataType.simpleString())
-                   for f in df.schema.fields if f.name in have and have[f.name] != f.dataType]
-        if changed:
-            raise SchemaChangeError(f"column types would change: {changed}")
+    import time
+
+    types = check_column_types(table_column_types(spark, table_dir), df)
     df.write.mode("append").parquet(table_dir)
+    save_column_types(spark, f"{table_dir}/{COLUMN_TYPES}", time.time_ns() // 1000, types)
 
 
 def rewrite_table(spark: SparkSession, df: DataFrame, table_name: str, version_dir: str) -> DataFrame:

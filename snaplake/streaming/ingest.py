@@ -17,11 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaplake.functions import json_text as J
 from snaplake.operators import normalize
-from snaplake.sinks.lake import SchemaChangeError, overwrite_partitions, read_parquet_if_exists
+from snaplake.sinks.lake import check_column_types, overwrite_partitions, save_column_types, table_column_types
 from snaplake.sources.responses import BULK, PER_ASSET, parsed_responses, record_keys, records_of, select_profile
-from snaplake.streaming.output import (
-    BATCH_PARTITION, latest_column_types, record_loaded, save_column_types, unseen_responses, write_batch,
-)
+from snaplake.streaming.output import BATCH_PARTITION, record_loaded, unseen_responses, write_batch
 
 LANDED = ("run_id", "request_key", "status", "fetched_at")
 
@@ -95,17 +93,10 @@ def per_asset_loader(table_dir: str, rejected_dir: str, ledger_dir: str, types_d
             write_batch(parsed.filter(F.col("reason") != J.OK).drop("recs"), rejected_dir, batch_id)
             records = records_of(parsed, LANDED)
             rows = normalize.per_asset_rows(records, record_keys(records))
-            have = latest_column_types(spark, types_dir, batch_id)
-            if have is None:
-                current = read_parquet_if_exists(spark, table_dir, merge=True)
-                have = {} if current is None else {
-                    f.name: f.dataType.simpleString() for f in current.schema.fields if f.name != BATCH_PARTITION}
-            batch_types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-            changed = [c for c, t in batch_types.items() if c in have and have[c] != t]
-            if changed:
-                raise SchemaChangeError(f"column types would change: {changed}")
+            have = table_column_types(spark, table_dir, types_dir, before=batch_id, ignore=(BATCH_PARTITION,))
+            types = check_column_types(have, rows)
             write_batch(rows, table_dir, batch_id)
-            save_column_types(spark, types_dir, batch_id, {**have, **batch_types})
+            save_column_types(spark, types_dir, batch_id, types)
             record_loaded(new, ledger_dir, batch_id)
         finally:
             parsed.unpersist()

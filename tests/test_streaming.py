@@ -158,7 +158,7 @@ def test_dedup_append_batch_replay_is_exactly_once(spark, small_tables, scratch)
 
 def test_per_asset_stream_rejects_a_type_change(spark, small_tables, scratch):
     from snaplake.sinks.lake import SchemaChangeError
-    from snaplake.streaming.output import latest_column_types, save_column_types
+    from snaplake.sinks.lake import latest_column_types, save_column_types
 
     raw = lake.land_raw(spark, read_table(spark, small_tables, "api_responses"), f"{scratch}/raw")
     load = stream_ingest.per_asset_loader(f"{scratch}/t", f"{scratch}/rej", f"{scratch}/ledger",
