@@ -48,3 +48,16 @@ def test_no_python_in_the_plan(spark, tables, job):
 def test_reports_aggregate_before_shuffling(spark, tables):
     p = plan(responses.response_status_report(spark, tables))
     assert "partial_count" in p
+
+
+def test_snapshot_gaps_pre_aggregates_before_the_window(spark, tables):
+    p = plan(history.snapshot_gaps(spark, tables))
+    assert "partial_min" in p and "partial_max" in p
+    # the window sits above the aggregation, so it orders buckets, not rows
+    assert p.index("Window") < p.index("partial_min")
+
+
+def test_asof_window_runs_per_key_and_bucket(spark, tables):
+    p = plan(history.price_change_check(spark, tables))
+    assert "partial_max" in p  # bucket-level reference rows are aggregated map-side
+    assert "hashpartitioning(__k" in p and "__b" in p[p.index("hashpartitioning(__k"):][:80]
