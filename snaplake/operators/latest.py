@@ -24,9 +24,14 @@ def latest_per_key(
     key: str | Sequence[str] = "id",
     order: Sequence[str] = PER_ASSET_ORDER,
 ) -> DataFrame:
-    """One whole row per distinct key (NULL keys form one group)."""
+    """One whole row per distinct key (NULL keys form one group).
+
+    Rows tied on every ``order`` column are told apart by the remaining
+    columns in table order (greatest first), so the kept row never depends on
+    partitioning; rows tied on all columns are identical."""
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in [*order, *rest]])
     rn = "__latest_rn"
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
@@ -39,5 +44,5 @@ def latest_assets(history: DataFrame) -> DataFrame:
 
 def latest_bulk(history: DataFrame) -> DataFrame:
     """Latest bulk history row per id: rows tied on ingestion time come from one
-    load or its repeat, so any of them may be kept."""
+    load or its repeat."""
     return latest_per_key(history, "id", BULK_ORDER)

@@ -10,6 +10,7 @@ SELECT id AS cod_id, rank AS ranking, symbol AS cod_symbol, name AS nome_crypto,
             WHEN marketcapusd >= 1e10 THEN 'LARGE CAP' WHEN marketcapusd >= 1e9 THEN 'MID CAP'
             ELSE 'SMALL CAP' END AS classificacao_market_cap
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC NULLS LAST,
+                                        rank DESC NULLS LAST, symbol DESC NULLS LAST, name DESC NULLS LAST, supply DESC NULLS LAST, maxsupply DESC NULLS LAST, marketcapusd DESC NULLS LAST, volumeusd24hr DESC NULLS LAST, priceusd DESC NULLS LAST, changepercent24hr DESC NULLS LAST, vwap24hr DESC NULLS LAST, explorer DESC NULLS LAST, ingestion_date DESC NULLS LAST, source DESC NULLS LAST) AS rn
   FROM bulk_history
 ) WHERE rn = 1

@@ -44,9 +44,13 @@ def history_view_sql(relation: str) -> str:
 
 
 def latest_view_sql(relation: str) -> str:
-    """Latest per-asset row per id (newest time, then greatest source file)."""
-    ranked = (f"(SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC NULLS LAST, "
-              f"source_file DESC NULLS LAST) AS __rn FROM {relation}) ranked WHERE __rn = 1")
+    """Latest per-asset row per id (newest time, then greatest source file,
+    then the remaining columns in table order, as the DataFrame view does)."""
+    order = ["ingestion_timestamp", "source_file"] + [
+        c for c in PER_ASSET_REPORT_NAMES if c not in ("id", "ingestion_timestamp", "source_file")]
+    order_sql = ", ".join(f"`{c}` DESC NULLS LAST" for c in order)
+    ranked = (f"(SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order_sql}) AS __rn "
+              f"FROM {relation}) ranked WHERE __rn = 1")
     return (f"SELECT\n  {_select(PER_ASSET_REPORT_NAMES, 'ingestion_timestamp', 'change_percent24_hr', 'market_cap_usd')}"
             f"\nFROM {ranked}")
 
