@@ -28,16 +28,23 @@ def quality_summary_of_latest(latest: DataFrame) -> DataFrame:
     )
 
 
+SUMMARY_COLUMNS = ["id", "ingestion_timestamp", "source_file", "price_usd", "symbol"]
+LISTING_COLUMNS = ["asset_id_param", "symbol", "name", "rank", "price_usd", "market_cap_usd",
+                   "volume_usd24_hr", "change_percent24_hr", "ingestion_timestamp"]
+
+
 def quality_summary(history: DataFrame) -> DataFrame:
-    return quality_summary_of_latest(latest_assets(history))
+    """Quality summary of the latest rows.  Only the columns it reports on are
+    read; ties left after time and source file are broken by them."""
+    return quality_summary_of_latest(latest_assets(history.select(*SUMMARY_COLUMNS)))
 
 
 def ranked_listing(history: DataFrame) -> DataFrame:
     """Latest rows, nine key columns, ascending rank with NULL ranks first."""
+    narrow = history.select("id", "ingestion_timestamp", "source_file",
+                            *[c for c in LISTING_COLUMNS if c != "ingestion_timestamp"])
     return (
-        latest_assets(history)
-        .select("asset_id_param", "symbol", "name", "rank", "price_usd", "market_cap_usd",
-                "volume_usd24_hr", "change_percent24_hr", "ingestion_timestamp")
+        latest_assets(narrow).select(*LISTING_COLUMNS)
         .orderBy(F.col("rank").asc_nulls_first(), F.col("asset_id_param").asc_nulls_first())
     )
 

@@ -95,9 +95,11 @@ def daily_asset_series(history: DataFrame) -> DataFrame:
 def cross_path_reconciliation(asset_history: DataFrame, bulk_history: DataFrame) -> DataFrame:
     """Latest state per id in both histories, for ids present in both.  Both
     sides hold one row per asset, so the join is between two small tables."""
-    a = latest_assets(asset_history.filter(F.col("id").isNotNull())).select(
+    a = latest_assets(asset_history.filter(F.col("id").isNotNull())
+                      .select("id", "ingestion_timestamp", "source_file", "price_usd")).select(
         "id", F.col("ingestion_timestamp").alias("a_ts"), F.col("price_usd").alias("a_price"))
-    b = latest_bulk(bulk_history.filter(F.col("id").isNotNull())).select(
+    b = latest_bulk(bulk_history.filter(F.col("id").isNotNull())
+                    .select("id", "ingestion_timestamp", "priceusd")).select(
         "id", F.col("ingestion_timestamp").alias("b_ts"), F.col("priceusd").alias("b_price"))
     newer = (
         F.when(F.col("a_ts").isNull() & F.col("b_ts").isNull(), F.lit("same"))

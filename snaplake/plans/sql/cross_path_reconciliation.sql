@@ -3,12 +3,12 @@ WITH a AS (
   SELECT id, ingestion_timestamp AS a_ts, price_usd AS a_price FROM (
     SELECT *, row_number() OVER (PARTITION BY id
                                  ORDER BY ingestion_timestamp DESC NULLS LAST, source_file DESC NULLS LAST,
-                                        rank DESC NULLS LAST, symbol DESC NULLS LAST, name DESC NULLS LAST, supply DESC NULLS LAST, max_supply DESC NULLS LAST, market_cap_usd DESC NULLS LAST, volume_usd24_hr DESC NULLS LAST, price_usd DESC NULLS LAST, change_percent24_hr DESC NULLS LAST, vwap24_hr DESC NULLS LAST, explorer DESC NULLS LAST, asset_id_param DESC NULLS LAST) AS rn
+                                        price_usd DESC NULLS LAST) AS rn
     FROM asset_history WHERE id IS NOT NULL) WHERE rn = 1
 ), b AS (
   SELECT id, ingestion_timestamp AS b_ts, priceusd AS b_price FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC NULLS LAST,
-                                        rank DESC NULLS LAST, symbol DESC NULLS LAST, name DESC NULLS LAST, supply DESC NULLS LAST, maxsupply DESC NULLS LAST, marketcapusd DESC NULLS LAST, volumeusd24hr DESC NULLS LAST, priceusd DESC NULLS LAST, changepercent24hr DESC NULLS LAST, vwap24hr DESC NULLS LAST, explorer DESC NULLS LAST, ingestion_date DESC NULLS LAST, source DESC NULLS LAST) AS rn
+                                        priceusd DESC NULLS LAST) AS rn
     FROM bulk_history WHERE id IS NOT NULL) WHERE rn = 1
 )
 SELECT id, a_ts, b_ts, a_price, b_price,

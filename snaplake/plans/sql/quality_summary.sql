@@ -6,6 +6,6 @@ SELECT count(*) AS total_linhas,
 FROM (
   SELECT *, row_number() OVER (PARTITION BY id
                                ORDER BY ingestion_timestamp DESC NULLS LAST, source_file DESC NULLS LAST,
-                                        rank DESC NULLS LAST, symbol DESC NULLS LAST, name DESC NULLS LAST, supply DESC NULLS LAST, max_supply DESC NULLS LAST, market_cap_usd DESC NULLS LAST, volume_usd24_hr DESC NULLS LAST, price_usd DESC NULLS LAST, change_percent24_hr DESC NULLS LAST, vwap24_hr DESC NULLS LAST, explorer DESC NULLS LAST, asset_id_param DESC NULLS LAST) AS rn
+                                        price_usd DESC NULLS LAST, symbol DESC NULLS LAST) AS rn
   FROM asset_history
 ) WHERE rn = 1

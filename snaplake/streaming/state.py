@@ -59,12 +59,17 @@ def start_latest(stream: DataFrame, out_dir: str, checkpoint: str,
 
 def start_quality_summary(stream: DataFrame, out_dir: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep the one-row quality summary of the latest rows current."""
+    """Keep the one-row quality summary of the latest rows current.  The state
+    holds, per id, only the columns the summary reports on."""
+    narrow = ["price_usd", "symbol"]
+    state = stream.groupBy("id").agg(
+        F.max(F.struct(*[F.col(c) for c in _ORDER + narrow])).alias("latest"))
+
     def snap(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(quality_summary_of_latest(_latest_rows(batch)), out_dir, batch_id)
+        rows = batch.select("id", *[F.col(f"latest.{c}").alias(c) for c in narrow])
+        write_snapshot(quality_summary_of_latest(rows), out_dir, batch_id)
 
-    return _start(latest_state(stream).writeStream.outputMode("complete").foreachBatch(snap),
-                  checkpoint, available_now)
+    return _start(state.writeStream.outputMode("complete").foreachBatch(snap), checkpoint, available_now)
 
 
 CLEAN_DAY = "ingestion_date"
