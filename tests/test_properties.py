@@ -78,3 +78,16 @@ def test_profiles_agree_on_shared_fields(spark, tables):
                          ["id", "rank", "symbol", "name", "supply", "max_supply", "market_cap_usd",
                           "volume_usd24_hr", "price_usd", "change_percent24_hr", "vwap24_hr", "explorer"]])
     assert_same_rows(a.collect(), typed_bulk.collect())
+
+
+def test_name_rules_agree_between_python_and_spark(spark):
+    from snaplake.functions.names import lower_name, lower_name_col, snake_case, snake_case_col
+
+    rng = random.Random(11)
+    alphabet = list("aAbBzZ019_-. \\té") + ["HTTP", "Usd", "24Hr", "ID"]
+    names = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 6))) for _ in range(1500)]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    got = df.select("i", "n", snake_case_col(F.col("n")).alias("s"), lower_name_col(F.col("n")).alias("l")).collect()
+    for r in got:
+        assert r.s == snake_case(r.n), r
+        assert r.l == lower_name(r.n), r
