@@ -38,11 +38,15 @@ CSV_OPTIONS = {
 }
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system (any scheme the cluster supports)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file-system path exists (any Hadoop file system)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    """Whether a file-system path exists."""
+    p, fs = hadoop_path(spark, path)
     return fs.exists(p)
 
 
@@ -159,17 +163,12 @@ class SchemaChangeError(ValueError):
 COLUMN_TYPES = "_column_types"
 
 
-def _hadoop(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def save_column_types(spark: SparkSession, types_dir: str, version: int, types: dict[str, str]) -> None:
     """Record a table's column types as of ``version`` (one small JSON file per
     version; only a rerun of the same version rewrites it)."""
     import json
 
-    p, fs = _hadoop(spark, f"{types_dir}/{version:020d}.json")
+    p, fs = hadoop_path(spark, f"{types_dir}/{version:020d}.json")
     out = fs.create(p, True)
     try:
         out.write(bytearray(json.dumps(types, sort_keys=True).encode("utf-8")))
@@ -182,7 +181,7 @@ def latest_column_types(spark: SparkSession, types_dir: str, before: int | None
     or None when none were recorded."""
     import json
 
-    p, fs = _hadoop(spark, types_dir)
+    p, fs = hadoop_path(spark, types_dir)
     if not fs.exists(p):
         return None
     versions = sorted(int(s.getPath().getName().split(".")[0]) for s in fs.listStatus(p)
