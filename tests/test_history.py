@@ -207,3 +207,9 @@ def test_approx_distinct_within_five_percent(spark, tables):
     assert approx.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(approx[d] - n) <= 0.05 * n + 1e-9
+
+
+def test_published_latest_view_equals_dataframe_on_odd_tables(spark, odd_tables):
+    rel = f"parquet.`{odd_tables}/asset_history.parquet`"
+    hist = spark.read.parquet(f"{odd_tables}/asset_history.parquet")
+    assert_same_rows(spark.sql(latest_view_sql(rel)).collect(), views.gold_latest(hist).collect())
