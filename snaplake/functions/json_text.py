@@ -66,7 +66,7 @@ def response_reason(status: Column | str, v: Column) -> Column:
     """Reason code of a response from its status and parsed body; first match wins."""
     s = _as_column(status)
     obj = top_object(v)
-    n = F.size(data_array(v))
+    n = F.array_size(data_array(v))
     return (
         F.when(s.isNull(), F.lit(TRANSPORT_ERROR))
         .when(s != 200, F.lit(HTTP_ERROR))

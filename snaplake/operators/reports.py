@@ -134,7 +134,7 @@ def _response_facts(responses: DataFrame) -> DataFrame:
     return responses.select(
         "response_id", "run_id",
         (J.response_reason("status", v) == J.OK).alias("ok"),
-        F.size(J.data_array(v)).alias("n_data"),
+        F.array_size(J.data_array(v)).alias("n_data"),
     ).dropDuplicates(["response_id"])
 
 
@@ -174,7 +174,7 @@ def raw_json_scan(responses: DataFrame) -> DataFrame:
     return responses.select(
         "response_id",
         parse_ok.alias("parse_ok"),
-        F.when(parse_ok, F.size(J.data_array(v))).cast("int").alias("n_records"),
+        F.when(parse_ok, F.array_size(J.data_array(v))).cast("int").alias("n_records"),
         F.when(parse_ok, J.envelope_timestamp(v)).alias("envelope_ts"),
     ).dropDuplicates(["response_id"])
 

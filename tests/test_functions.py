@@ -144,3 +144,18 @@ def test_envelope_timestamp_only_for_integers(spark):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = [r[0] for r in df.orderBy("i").select(J.envelope_timestamp(J.parsed_body("body"))).collect()]
     assert got == [1767250953340, None, None, None]
+
+
+def test_classification_does_not_depend_on_ansi_mode(spark):
+    # Made-up bodies for the test.
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([(200, '{"timestamp": 5}'), (200, '{"data": []}'), (200, '{"data": [{}]}')],
+                                   "status int, body string")
+        v = J.parsed_body("body")
+        got = [r[0] for r in df.select(J.response_reason("status", v)).collect()]
+        assert got == ["no_records", "no_records", "ok"]
+        assert [r[0] for r in df.select(F.array_size(J.data_array(v))).collect()] == [None, 0, 1]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
