@@ -137,7 +137,7 @@ def flatten_records(responses: DataFrame) -> DataFrame:
         "v",
     ).select(
         "response_id", F.col("pos").cast("int").alias("pos"), F.lit(None).cast("string").alias("path"),
-        "qv", F.element_at("v", F.col("pos") + 1).alias("vv"),
+        "qv", F.try_element_at("v", F.col("pos") + 1).alias("vv"),
     )
     leaves = []
     while True:
@@ -150,7 +150,7 @@ def flatten_records(responses: DataFrame) -> DataFrame:
             F.when(F.col("path").isNull(), F.col("k"))
             .otherwise(F.concat(F.col("path"), F.lit("."), F.col("k"))).alias("path"),
             F.col("qc").alias("qv"),
-            F.element_at("vmap", F.col("k")).alias("vv"),
+            F.try_element_at("vmap", F.col("k")).alias("vv"),
         ).checkpoint()
         is_obj = F.try_variant_get("qv", "$", obj_t).isNotNull()
         is_arr = F.try_variant_get("qv", "$", arr_t).isNotNull()
