@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm import decontamination, exact_dedup, mixing, sharding
+from snaplake.llm import decontamination, exact_dedup, mixing, sharding, simhash, token_files
 from snaplake.sources.tables import read_table, table_path
 
 SHARDS = 8
@@ -40,3 +42,15 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = mixing.mix_sources(read_table(spark, tables_dir, "documents"), CURRICULUM)
     rows = rows.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"))
     return rows.orderBy(F.col("position").asc_nulls_last(), "doc_id")
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits at most."""
+    rows = simhash.find_near_duplicates(read_table(spark, tables_dir, "documents"))
+    return rows.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def write_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of all documents in files, and what the files hold of each document."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.write_and_read(read_table(spark, tables_dir, "documents"), tokenizer)
