@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm import decontamination, exact_dedup, mixing, sharding, simhash, token_files
+from snaplake.llm import (decontamination, exact_dedup, license_scan, mixing, quality, secret_scan, sharding, simhash,
+                          token_files)
 from snaplake.sources.tables import read_table, table_path
 
 SHARDS = 8
@@ -54,3 +55,25 @@ def write_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Token ids of all documents in files, and what the files hold of each document."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_files.write_and_read(read_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document and whether it is good enough."""
+    return quality.score_quality(read_table(spark, tables_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in the documents: how many of each pattern, and where all of them are."""
+    rows = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
+    patterns = ("assign", "access", "hex")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*patterns))
+    return rows.select("doc_id", *map(count, patterns), F.sha2(written(by_pattern), 256).alias("base_sha256"),
+                       written(F.col("spans")).alias("spans"))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in the documents."""
+    rows = license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+    return rows.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
