@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm import (decontamination, exact_dedup, license_scan, mixing, quality, secret_scan, sharding, simhash,
-                          token_files)
+                          substring_dedup, token_files)
 from snaplake.sources.tables import read_table, table_path
 
 SHARDS = 8
@@ -77,3 +77,9 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or quoted in the documents."""
     rows = license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
     return rows.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without passages of 13 words that an earlier one has."""
+    rows = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", "kept_sha256")
