@@ -1,7 +1,7 @@
 """Token ids of documents in binary files.
 
 A file holds the ids of consecutive documents as one array of little-endian
-32-bit numbers.  In front of it, Elias-Fano coded, stand the document ids and
+numbers, of 16 bits where all ids fit, else of 32.  In front of it, Elias-Fano coded, stand the document ids and
 the boundaries between documents: a few bits per document instead of two 64-bit
 tables, and still open to random access.
 
@@ -16,9 +16,9 @@ import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +35,27 @@ from snaplake.session import new_work_dir
 
 END_ID = 0
 FILE_BYTES = 32 * 1024 * 1024
-KNOWN_WORDS = 1_000_000  # words a Python worker remembers before it starts afresh
-HEAD = struct.Struct("<8sQq")  # format name, documents without an id, smallest id
+KNOWN_WORDS = 1_000_000  # words a Python worker remembers before it forgets the rare ones
+HEAD = struct.Struct("<8sBQq")  # format name, bytes per id, documents without an id, smallest id
 FORMAT = b"TOKENS01"
 
-# Byte-level tokenizers never join a space to what stands before it.  A text can thus be cut in front of
-# each run of white space (as Unicode defines it; Python's \s has four characters more).
+# Byte-level tokenizers never join white space to what stands before it, so a text can be cut in front of each
+# run of white space (as Unicode defines it; Python's \s has four characters more).
 SPACE, OTHER = r"[^\S\x1C-\x1F]", r"[\S\x1C-\x1F]"
 PIECE = re.compile(rf"{SPACE}*{OTHER}+|{SPACE}+")
-IRREGULAR = re.compile(rf"\0|{SPACE} ")
+SPACES = [c for c in map(chr, range(0x3001)) if re.match(SPACE, c)]
+# Texts in which a space or line break follows white space; others can be cut faster than by a pattern.
+DOUBLE = [c + end for c in SPACES for end in " \n"]
+DOUBLE_ASCII = [pair for pair in DOUBLE if pair.isascii()]
+# Nor do they join letters or digits to punctuation that follows; only an apostrophe goes with letters after it.
+PUNCTUATION = ".,;:!?\"'()%&$#*|<>{}[]-"
+
+
+def cut_words(text: str) -> list[str]:
+    """The words of a text, each with the white space in front of it."""
+    if "\0" in text or any(pair in text for pair in (DOUBLE_ASCII if text.isascii() else DOUBLE)):
+        return PIECE.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 class WordEncoder:
@@ -51,17 +63,41 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.special = re.compile("|".join(re.escape(token.content) for token in special.values()) or "(?!)")
+        # A special token keeps words apart, so that many can be encoded in one call.
+        self.mark_id, self.mark = next(((i, t.content) for i, t in special.items() if not (t.lstrip or t.rstrip)), (None, None))
         self.known: dict[str, bytes] = {}
+        self.common: set[str] = set()  # words met again after their batch
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        pieces = [PIECE.findall(t) if IRREGULAR.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
+        texts_words = list(map(cut_words, texts))
+        if len(self.known) > KNOWN_WORDS:  # most words occur once; those can go
+            self.known = {word: self.known[word] for word in self.common}
+        known, ends, words = self.known, {}, set().union(*texts_words)
+        new = set(filterfalse(known.__contains__, words))
+        self.common |= words - new
+        for word in new:
+            stem = word.rstrip(PUNCTUATION)
+            whole = not stem[-1:].isalnum() or self.special.search(word)
+            ends[word] = (word, "") if whole else (stem, word[len(stem):])
+        self._learn(list(filterfalse(known.__contains__, set(chain.from_iterable(ends.values())))))
+        known.update((word, known[stem] + known[end]) for word, (stem, end) in ends.items())
+        return [b"".join(map(known.__getitem__, words)) for words in texts_words]
+
+    def _learn(self, words: list[str]) -> None:
+        apart = [w for w in words if self.mark is None or self.mark in w]
+        for word, encoded in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
+            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+        together = [w for w in words if w not in self.known]
+        for at in range(0, len(together), 1000):
+            some = together[at:at + 1000]
+            ids = self.tokenizer.encode(self.mark.join([*some, ""]), add_special_tokens=False).ids
+            flat, start = np.array(ids, "<u4"), 0
+            data = flat.tobytes()
+            for word, end in zip(some, (4 * np.flatnonzero(flat == self.mark_id)).tolist()):
+                self.known[word], start = data[start:end], end + 4
 
 
 @lru_cache(maxsize=1)
@@ -76,19 +112,21 @@ def pack(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
     smallest = int(given[0]) if len(given) else 0
     offsets = np.cumsum([0] + [len(i) // 4 for i in ids])
     distance = given.view(np.uint64) - np.array(smallest, np.int64).view(np.uint64)
-    return b"".join([HEAD.pack(FORMAT, len(doc_ids) - len(given), smallest), EliasFano.encode(distance).to_bytes(),
-                     EliasFano.encode(offsets).to_bytes(), *ids])
+    numbers = np.frombuffer(b"".join(ids), "<u4")
+    width = 2 if not len(numbers) or numbers.max() < 1 << 16 else 4
+    return b"".join([HEAD.pack(FORMAT, width, len(doc_ids) - len(given), smallest), EliasFano.encode(distance).to_bytes(),
+                     EliasFano.encode(offsets).to_bytes(), numbers.astype(f"<u{width}").tobytes()])
 
 
 def unpack(content: bytes) -> tuple[list[int | None], EliasFano, np.ndarray]:
     """Document ids, boundaries (one more than documents) and the ids of all documents."""
-    name, nulls, smallest = HEAD.unpack_from(content)
+    name, width, nulls, smallest = HEAD.unpack_from(content)
     if name != FORMAT:
         raise ValueError("not a token file")
     distance, rest = EliasFano.from_bytes(memoryview(content)[HEAD.size:])
     offsets, rest = EliasFano.from_bytes(rest)
     doc_ids = (distance.decode() + np.array(smallest, np.int64).view(np.uint64)).view(np.int64)
-    return [None] * nulls + doc_ids.tolist(), offsets, np.frombuffer(rest, "<u4")
+    return [None] * nulls + doc_ids.tolist(), offsets, np.frombuffer(rest, f"<u{width}")
 
 
 def write_files(docs: DataFrame, folder: str, tokenizer: str, *, id_col: str = "doc_id",
@@ -137,7 +175,7 @@ def read_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
             for file, content in zip(batch["file"], batch["content"]):
                 doc_ids, boundaries, ids = unpack(content.as_buffer())
                 offsets = boundaries.decode().astype(np.int64)
-                checks = [zlib.crc32(ids[a:b]) for a, b in zip(offsets, offsets[1:])]
+                checks = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([file.as_py()] * len(doc_ids)), pa.array(doc_ids, pa.int64()), pa.array(offsets[:-1]),
                      pa.array(np.diff(offsets)), pa.array(checks, pa.int64())],

@@ -45,6 +45,14 @@ def test_token_files_of_odd_rows(spark, scratch, monkeypatch):
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("aB'1.é  \n\t\0\x1c\x85 　s<|>") | st.characters(exclude_categories=["Cs"])))
 def test_words_encode_like_whole_texts(text):
+    check_words(text)
+
+
+def test_special_tokens_in_texts():
+    check_words("one<|endoftext|> two.\n<|endoftext|>, it's... 'tis x²! \n\n 'end' ")
+
+
+def check_words(text):
     encoder = token_files.encoder(open(TOKENIZER, encoding="utf-8").read())
     assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == encoder.tokenizer.encode(
         text, add_special_tokens=False).ids
