@@ -34,8 +34,8 @@ from snaplake.llm.frames import saved
 from snaplake.session import new_work_dir
 
 END_ID = 0
-FILE_BYTES = 32 * 1024 * 1024
-KNOWN_WORDS = 1_000_000  # words a Python worker remembers before it forgets the rare ones
+FILE_BYTES = 16 * 1024 * 1024
+KNOWN_WORDS = 600_000  # words a Python worker remembers before it forgets the rare ones
 HEAD = struct.Struct("<8sBQq")  # format name, bytes per id, documents without an id, smallest id
 FORMAT = b"TOKENS01"
 
