@@ -23,7 +23,6 @@ MALFORMED = "malformed"
 EMPTY_BODY = "empty_body"
 NO_RECORDS = "no_records"
 OK = "ok"
-REASONS = [TRANSPORT_ERROR, HTTP_ERROR, MALFORMED, EMPTY_BODY, NO_RECORDS, OK]
 
 # Matches, from where the previous match ended (\G), any run of string literals
 # and non-number characters followed by one bare JSON number.  String literals
@@ -48,8 +47,18 @@ def quote_bare_numbers(body: Column | str) -> Column:
 
 
 def parsed_body(body: Column | str) -> Column:
-    """The body as a VARIANT, NULL when it is not one valid JSON document."""
-    return F.try_parse_json(_as_column(body))
+    """The body as a VARIANT, NULL when it is not one valid JSON document.
+
+    The parser ignores text after a document.  Such text shows when the body is
+    put into an array and into an object: at least one of them then breaks or
+    gets a second member.
+    """
+    text = _as_column(body)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
+    alone = (F.array_size(F.try_variant_get(in_array, "$", "array<variant>")) == 1) & (
+        F.size(F.try_variant_get(in_object, "$", "map<string,variant>")) == 1)
+    return F.when(alone, F.try_variant_get(in_array, "$[0]", "variant"))
 
 
 def top_object(v: Column) -> Column:

@@ -61,11 +61,3 @@ def check_collisions(mapping: dict[str, str]) -> None:
     if clashes:
         pairs = {t: sorted(s for s, v in mapping.items() if v == t) for t in clashes}
         raise ColumnCollisionError(f"column names collide: {pairs}")
-
-
-def rename_columns(df, rule, *, check: bool = True):
-    """Rename every column of ``df`` by ``rule`` (a str -> str function)."""
-    mapping = {c: rule(c) for c in df.columns}
-    if check:
-        check_collisions(mapping)
-    return df.toDF(*[mapping[c] for c in df.columns])

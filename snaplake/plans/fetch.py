@@ -49,9 +49,8 @@ def as_responses(spark: SparkSession, fetched: DataFrame, raw_dir: str) -> DataF
     the raw zone, so they never collide with landed responses.  ``fetched`` is
     a landed (already written) result, so the ids are computed once."""
     existing = lake.read_parquet_if_exists(spark, raw_dir, lake.RAW_SCHEMA)
-    start = 0
-    if existing is not None:
-        start = (existing.agg(F.max("response_id")).first()[0] or -1) + 1
+    largest = None if existing is None else existing.agg(F.max("response_id")).first()[0]
+    start = 0 if largest is None else largest + 1
     return fetched.select(
         (F.monotonically_increasing_id() + F.lit(start)).alias("response_id"),
         *[c for c in RESPONSE_SCHEMA.fieldNames() if c != "response_id"],

@@ -122,8 +122,3 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
 ])
-
-
-def simple_type_name(data_type: T.DataType) -> str:
-    """Spark's simple type name (``string``, ``bigint``, ``double``, ...)."""
-    return data_type.simpleString()

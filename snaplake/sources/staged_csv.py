@@ -24,17 +24,24 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 # A quoted field (with doubled quotes inside); removed before counting commas.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Possessive, so that long fields need no stack.
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+# What removing closed fields leaves of a field whose quote never closes.
+_OPEN_QUOTE = r'(?:^|,)"'
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # ISO-8601 date and time with an explicit offset (so the instant never depends
 # on the session time zone).
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
+def without_quoted(line: Column) -> Column:
+    """The line without its closed quoted fields."""
+    return F.regexp_replace(line, _QUOTED_FIELD, "")
+
+
 def field_count(line: Column) -> Column:
     """Number of RFC-4180 fields of one line."""
-    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.size(F.split(unquoted, ",", -1))
+    return F.size(F.split(without_quoted(line), ",", -1))
 
 
 def _typed(text: Column, data_type: str) -> Column:
@@ -56,6 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = data.select(
         "file_name", "line_no",
         field_count(F.col("line")).alias("n_fields"),
+        without_quoted(F.col("line")).rlike(_OPEN_QUOTE).alias("open_quote"),
         F.from_csv(F.col("line"), _TEXT_SCHEMA, _CSV_OPTIONS).alias("f"),
     )
     typed, bad = [], []
@@ -66,7 +74,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         bad.append(F.when(raw.isNotNull() & value.isNull(), F.lit(field.name)))
     problem = F.when(F.col("n_fields") != N_FIELDS,
                      F.concat(F.lit("fields: "), F.col("n_fields").cast("string")))
-    problem = F.coalesce(problem, *[F.concat(F.lit("bad value: "), b) for b in bad])
+    problem = F.coalesce(problem, F.when(F.col("open_quote"), F.lit("open quote")), *[F.concat(F.lit("bad value: "), b) for b in bad])
     return parsed.select(
         "file_name", "line_no", *typed,
         problem.alias("problem"),
