@@ -12,16 +12,18 @@ leaves nothing that readers would see.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,7 @@ from snaplake.session import new_work_dir
 
 END_ID = 0
 FILE_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024  # text encoded together
 KNOWN_WORDS = 600_000  # words a Python worker remembers before it forgets the rare ones
 HEAD = struct.Struct("<8sBQq")  # format name, bytes per id, documents without an id, smallest id
 FORMAT = b"TOKENS01"
@@ -51,11 +54,23 @@ DOUBLE_ASCII = [pair for pair in DOUBLE if pair.isascii()]
 PUNCTUATION = ".,;:!?\"'()%&$#*|<>{}[]-"
 
 
-def cut_words(text: str) -> list[str]:
-    """The words of a text, each with the white space in front of it."""
-    if "\0" in text or any(pair in text for pair in (DOUBLE_ASCII if text.isascii() else DOUBLE)):
-        return PIECE.findall(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+def mark_words(text: str) -> str:
+    """The text with a NUL between words; each word has the white space in front of it."""
+    if any(pair in text for pair in (DOUBLE_ASCII if text.isascii() else DOUBLE)):
+        return "\0".join(PIECE.findall(text))
+    return text.replace(" ", "\0 ").replace("\n", "\0\n")
+
+
+class Spelling(dict):
+    """How the tokenizer's model spells each character, for ``str.translate``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, character: int) -> str:
+        self[character] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(character)))
+        return self[character]
 
 
 class WordEncoder:
@@ -63,41 +78,59 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model, self.spelling = self.tokenizer.model, Spelling(self.tokenizer)
+        settings = json.loads(tokenizer)
+        cutter = settings["pre_tokenizer"] or {}
+        # Then letters after at most one space are never cut, and can go to the model as they are.
+        self.plain = not settings["normalizer"] and cutter.get("type") == "ByteLevel" and (
+            cutter.get("use_regex", True) and not cutter["add_prefix_space"])
         special = self.tokenizer.get_added_tokens_decoder()
         self.special = re.compile("|".join(re.escape(token.content) for token in special.values()) or "(?!)")
-        # A special token keeps words apart, so that many can be encoded in one call.
-        self.mark_id, self.mark = next(((i, t.content) for i, t in special.items() if not (t.lstrip or t.rstrip)), (None, None))
         self.known: dict[str, bytes] = {}
         self.common: set[str] = set()  # words met again after their batch
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        texts_words = list(map(cut_words, texts))
+        marked = pa.array(["" if "\0" in text else mark_words(text) for text in texts], pa.string())
+        words = pc.split_pattern(marked, "\0")
+        coded = words.flatten().dictionary_encode()
+        ids, which = self._ids(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+        # The ids of all different words stand in one array; each word of a text copies its part.
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        sizes, first = size[which], (np.cumsum(size) - size)[which]
+        ends = np.cumsum(sizes)
+        places = np.arange(sizes.sum()) + np.repeat(first - ends + sizes, sizes)
+        data = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        edges = (4 * np.append(0, ends)[words.offsets.to_numpy()]).tolist()
+        return [self._whole(text) if "\0" in text else data[a:b] for text, a, b in zip(texts, edges, edges[1:])]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:  # most words occur once; those can go
             self.known = {word: self.known[word] for word in self.common}
-        known, ends, words = self.known, {}, set().union(*texts_words)
-        new = set(filterfalse(known.__contains__, words))
-        self.common |= words - new
+        known = self.known
+        new = list(filterfalse(known.__contains__, words))
+        self.common.update(set(words).difference(new))
         for word in new:
             stem = word.rstrip(PUNCTUATION)
-            whole = not stem[-1:].isalnum() or self.special.search(word)
-            ends[word] = (word, "") if whole else (stem, word[len(stem):])
-        self._learn(list(filterfalse(known.__contains__, set(chain.from_iterable(ends.values())))))
-        known.update((word, known[stem] + known[end]) for word, (stem, end) in ends.items())
-        return [b"".join(map(known.__getitem__, words)) for words in texts_words]
-
-    def _learn(self, words: list[str]) -> None:
-        apart = [w for w in words if self.mark is None or self.mark in w]
-        for word, encoded in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        together = [w for w in words if w not in self.known]
-        for at in range(0, len(together), 1000):
-            some = together[at:at + 1000]
-            ids = self.tokenizer.encode(self.mark.join([*some, ""]), add_special_tokens=False).ids
-            flat, start = np.array(ids, "<u4"), 0
-            data = flat.tobytes()
-            for word, end in zip(some, (4 * np.flatnonzero(flat == self.mark_id)).tolist()):
-                self.known[word], start = data[start:end], end + 4
+            if len(stem) < len(word) and stem[-1:].isalnum() and not self.special.search(word):
+                known[word] = self._learn(stem) + self._learn(word[len(stem):])
+            else:
+                self._learn(word)
+        return list(map(known.__getitem__, words))
+
+    def _learn(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            if self.plain and word.removeprefix(" ").isalpha():
+                tokens = self.model.tokenize(word.translate(self.spelling))
+                ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            else:
+                ids = self._whole(word)
+            self.known[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -129,6 +162,14 @@ def unpack(content: bytes) -> tuple[list[int | None], EliasFano, np.ndarray]:
     return [None] * nulls + doc_ids.tolist(), offsets, np.frombuffer(rest, f"<u{width}")
 
 
+def small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about BATCH_BYTES of text each."""
+    upto = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = np.flatnonzero(np.diff(upto // BATCH_BYTES)) + 1
+    for start, end in zip([0, *edges], [*edges, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def write_files(docs: DataFrame, folder: str, tokenizer: str, *, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Write the documents in ascending id order; returns (part, piece, file, n_ids) per file.
@@ -150,8 +191,7 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str, *, id_col: str = "
 
         end = struct.pack("<I", END_ID)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
+            for rows in small_batches(batch):
                 for doc_id, encoded in zip(rows["doc_id"].to_pylist(), encoder(tokenizer).encode(rows["text"].to_pylist())):
                     doc_ids.append(doc_id)
                     ids.append(encoded + end)
