@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 
 # Market-cap bands: lower bound (inclusive) and label, from the largest down.
 MARKET_CAP_BANDS = [
@@ -32,8 +32,8 @@ def _as_column(c: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    micros = F.unix_micros(_as_column(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    seconds = F.unix_seconds(_as_column(ts))  # whole seconds, rounded down: exact as doubles
+    return F.date_from_unix_date(F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

@@ -46,7 +46,7 @@ def per_asset_columns(record_keys: list[str]) -> list[str]:
 
 
 def per_asset_rows(records: DataFrame, record_keys: list[str], *, strict_rank: bool = False,
-                   keep_ids: bool = False) -> DataFrame:
+                   keep_ids: bool = False, lineage: list[Column] | None = None) -> DataFrame:
     """Typed per-asset rows with lineage.
 
     ``records`` comes from ``accepted_records(..., profile="per_asset")``.
@@ -60,7 +60,7 @@ def per_asset_rows(records: DataFrame, record_keys: list[str], *, strict_rank: b
     check_collisions({**mapping, **{c: c for c in LINEAGE_COLUMNS}})
     rec = F.col("rec")
     cols = [typed_value(n, rec.getItem(n), strict_rank).alias(mapping[n]) for n in names]
-    lineage = [
+    lineage = lineage or [
         F.col("request_key").alias("asset_id_param"),
         raw_file_name(F.col("request_key"), F.col("fetched_at"), F.col("response_id")).alias("source_file"),
         F.col("fetched_at").alias("ingestion_timestamp"),

@@ -364,3 +364,22 @@ def top_movers_daily(history: DataFrame, top: int = 5) -> DataFrame:
             .filter(F.col("posicao") <= top)
             .select(REFERENCE_DATE, "direction", F.col("posicao").cast("int").alias("posicao"), "cod_id",
                     "percent_mudanca_24hrs"))
+
+
+def refetch_requests(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Configured requests without an accepted response: never landed, or only rejected ones.
+
+    A per-asset run asks for each of its keys once, any other run makes a single
+    request.  A per-asset run without keys is listed with the reason ``no_keys``."""
+    keys, single = F.array_distinct(kept_keys("asset_ids")), F.array(F.lit(None).cast("string"))
+    no_keys = (F.col("profile") == PER_ASSET) & (F.size(keys) == 0)
+    wanted = F.when((F.col("profile") == PER_ASSET) & ~no_keys, keys).otherwise(single)
+    requests = runs.select("run_id", "profile", no_keys.alias("no_keys"), F.explode(wanted).alias("request_key"))
+    answers = classify(responses, "run_id", "request_key").groupBy(
+        F.col("run_id").alias("of_run"), F.col("request_key").alias("of_key")).agg(
+        F.count(F.lit(1)).alias("n_responses"), F.bool_or(F.col("reason") == J.OK).alias("accepted"))
+    same = (F.col("run_id") == F.col("of_run")) & F.col("request_key").eqNullSafe(F.col("of_key")) & ~F.col("no_keys")
+    missing = requests.join(answers, same, "left").where("NOT coalesce(accepted, false)")
+    reason = F.when(F.col("no_keys"), "no_keys").when(F.col("n_responses") > 0, "rejected").otherwise("never_landed")
+    return missing.select("run_id", "profile", "request_key", F.coalesce("n_responses", F.lit(0)).alias("n_attempts"),
+                          reason.alias("reason"))

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators import latest, reports, views
-from snaplake.sources.tables import read_table
+from snaplake.plans.views_sql import (
+    BULK_HISTORY_VIEW, PER_ASSET_HISTORY_VIEW, bulk_history_view_sql, history_view_sql,
+)
+from snaplake.sinks import lake
+from snaplake.sources.tables import read_table, table_path
 
 
 def _assets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,13 +31,17 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every per-asset snapshot with report names and derived classes."""
-    return views.history_view(_assets(spark, tables_dir))
+    """Publish every per-asset snapshot, with report names and derived classes, as a view; returns the view."""
+    relation = f"parquet.`{table_path(tables_dir, 'asset_history')}`"
+    lake.publish_sql_view(spark, PER_ASSET_HISTORY_VIEW, history_view_sql(relation))
+    return spark.table(PER_ASSET_HISTORY_VIEW)
 
 
 def history_view_bulk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every bulk snapshot with report names and derived classes."""
-    return views.history_view_bulk(_bulk(spark, tables_dir))
+    """Publish every bulk snapshot, with report names and derived classes, as a view; returns the view."""
+    relation = f"parquet.`{table_path(tables_dir, 'bulk_history')}`"
+    lake.publish_sql_view(spark, BULK_HISTORY_VIEW, bulk_history_view_sql(relation))
+    return spark.table(BULK_HISTORY_VIEW)
 
 
 def bulk_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

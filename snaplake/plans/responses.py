@@ -10,6 +10,8 @@ from snaplake.functions.numbers import lenient_double, whole_long
 from snaplake.operators import normalize, reports
 from snaplake.schemas import API_FIELDS, DOUBLE_FIELDS, NESTED_FIELD
 from snaplake.functions.names import snake_case
+from snaplake.session import new_work_dir
+from snaplake.sinks import lake
 from snaplake.sources import requests as rq
 from snaplake.sources.responses import (
     BULK, PER_ASSET, accepted_records, distinct_responses, record_keys, select_profile,
@@ -21,9 +23,18 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "api_responses")
 
 
-def request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One request row per key of each per-asset run, one per bulk run."""
-    return rq.request_table(read_table(spark, tables_dir, "fetch_runs"))
+def request_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One request row per key of each per-asset run, one per bulk run.
+    Per-asset runs without any key are reported under ``runs_without_keys``."""
+    work = work_dir or new_work_dir(spark, "request_table")
+    runs = read_table(spark, tables_dir, "fetch_runs")
+    lake.append(rq.runs_without_keys(runs), f"{work}/runs_without_keys")
+    return rq.request_table(runs)
+
+
+def refetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that still have no usable response, and runs that cannot start for want of keys."""
+    return reports.refetch_requests(read_table(spark, tables_dir, "fetch_runs"), _responses(spark, tables_dir))
 
 
 def skip_failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,14 +9,19 @@ check that both give the same rows.
 
 from __future__ import annotations
 
-from snaplake.functions.classes import MARKET_CAP_BANDS, MICROS_PER_DAY, PRICE_DOWN, PRICE_STABLE, PRICE_UP, SMALLEST_BAND
+from snaplake.functions.classes import MARKET_CAP_BANDS, SECONDS_PER_DAY, PRICE_DOWN, PRICE_STABLE, PRICE_UP, SMALLEST_BAND
 from snaplake.schemas import (
     BULK_REPORT_NAMES, MARKET_CAP_BAND, PER_ASSET_REPORT_NAMES, PRICE_STATUS, REFERENCE_DATE,
 )
 
 
+PER_ASSET_VIEW = "vw_assets"
+PER_ASSET_HISTORY_VIEW = "vw_assets_history"
+BULK_HISTORY_VIEW = "vw_assets_bulk_history"
+
+
 def utc_date_sql(ts: str) -> str:
-    return f"date_from_unix_date(CAST(floor(unix_micros({ts}) / {MICROS_PER_DAY}) AS INT))"
+    return f"date_from_unix_date(CAST(floor(unix_seconds({ts}) / {SECONDS_PER_DAY}) AS INT))"
 
 
 def price_status_sql(change: str) -> str:

@@ -9,6 +9,8 @@ present in the written data).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,10 +62,19 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema=None, merge: b
         reader = reader.option("mergeSchema", "true")
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):  # a folder without files
+            raise
         return None
 
 
+def read_declared(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table folder under its declared schema; no rows where nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 # ---------------------------------------------------------------- raw zone
 
 def land_raw(spark: SparkSession, responses: DataFrame, raw_dir: str) -> DataFrame:
@@ -104,16 +115,26 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a batch as header-bearing RFC-4180 CSV."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, *, keep_empty: bool = False) -> None:
+    """Write a batch as header-bearing RFC-4180 CSV.  ``keep_empty`` writes empty
+    texts in quotes, so that they differ from NULL."""
+    options = dict(CSV_OPTIONS, emptyValue='""') if keep_empty else CSV_OPTIONS
+    df.write.mode("errorifexists").options(**options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, fail_fast: bool = True) -> DataFrame:
-    """Read staged CSV by position under a declared schema, skipping the header."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, fail_fast: bool = True,
+             keep_empty: bool = False) -> DataFrame:
+    """Read staged CSV by position under a declared schema, skipping the header.
+    ``keep_empty`` reads quoted empty fields as empty texts instead of NULL."""
+    # Spark's reader takes an empty text for NULL, so it gets a new word that no field can hold.
+    empty = uuid.uuid4().hex if keep_empty else ""
     opts = dict(CSV_OPTIONS, mode="FAILFAST" if fail_fast else "PERMISSIVE",
-                enforceSchema="true")
-    return spark.read.schema(schema).options(**opts).csv(path)
+                enforceSchema="true", emptyValue=empty)
+    rows = spark.read.schema(schema).options(**opts).csv(path)
+    if not keep_empty:
+        return rows
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+    return rows.withColumns({c: F.when(F.col(c) == empty, "").otherwise(F.col(c)) for c in texts})
 
 
 # ------------------------------------------------------------- history tables
@@ -291,6 +312,6 @@ def read_layout(spark: SparkSession, out_dir: str, schema: T.StructType) -> Data
 # ------------------------------------------------------------------- views
 
 def publish_sql_view(spark: SparkSession, name: str, select_sql: str) -> None:
-    """Create or replace a named view from SQL text.  The text is analysed on
-    every read, so a view over a table folder sees rows appended later."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {select_sql}")
+    """Create or replace a permanent view in the catalog from SQL text.  The text
+    is analysed on every read, so a view over a table folder sees rows appended later."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")

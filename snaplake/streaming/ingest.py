@@ -21,6 +21,7 @@ from snaplake.sinks.lake import check_column_types, overwrite_partitions, save_c
 from snaplake.sources.responses import BULK, PER_ASSET, parsed_responses, record_keys, records_of, select_profile
 from snaplake.streaming.output import BATCH_PARTITION, record_loaded, unseen_responses, write_batch
 
+QUARANTINE_SCHEMA = "response_id bigint, request_key string, reason string, fetched_at timestamp"
 LANDED = ("run_id", "request_key", "status", "fetched_at")
 
 

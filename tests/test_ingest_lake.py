@@ -65,7 +65,7 @@ def test_bulk_ingest_fails_whole_runs(spark, table_set, response_rows, scratch):
     failed = {run for run, ids in runs.items() if not ids <= ok_ids}
     expected = sum(len(recs) for _, r, recs in accepted(response_rows, "bulk") if r.run_id not in failed)
     assert got.count() == expected
-    assert spark.table("vw_assets_history_bulk").count() == expected
+    assert spark.table("vw_assets_bulk_history").count() == expected
     assert got.filter(F.col("source") != "assets_api").count() == 0
 
 
