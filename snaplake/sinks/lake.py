@@ -70,9 +70,9 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema=None, merge: b
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A table folder under its declared schema; no rows where nothing was written yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    empty = spark.createDataFrame([], schema)
+    # Spark puts partition columns last, whatever the schema says.
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
 
 
 # ---------------------------------------------------------------- raw zone
