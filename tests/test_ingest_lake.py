@@ -192,7 +192,9 @@ def test_backfill_replaces_only_rebuilt_days_and_is_idempotent(spark, tables, sc
 
 
 def test_partitioned_write_prunes_partitions(spark, tables, scratch):
-    df = lake_jobs.history_by_date_range(spark, tables, "2026-03-01", "2026-03-31", work_dir=scratch)
+    lake_jobs.partitioned_clustered_write(spark, tables, work_dir=scratch)
+    df = lake_jobs.history_by_date_range(spark, tables, table_dir=f"{scratch}/bulk_history")
+    assert df.count() == lake_jobs.history_by_date_range(spark, tables).count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingestion_date" in plan
     days = {p.name for p in __import__("pathlib").Path(f"{scratch}/bulk_history").iterdir() if p.is_dir()}
