@@ -156,7 +156,9 @@ def learn_quality(docs: DataFrame, *, sample: int = 10_000, id_col: str = "doc_i
         for batch in batches:
             votes, vectors = [], []
             for text, chosen in zip(batch["text"], batch["chosen"]):
-                measures = measure(text := text.as_py())
+                if (text := text.as_py()).isspace():  # also white space that the pattern below takes for words
+                    continue
+                measures = measure(text)
                 votes.append(vote(measures))
                 vectors.append(features(text, measures).tobytes() if chosen.as_py() else None)
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.string()), pa.array(vectors, pa.binary())], ["votes", "features"])

@@ -27,10 +27,11 @@ def test_accuracies_are_recovered():
 
 
 def test_quality_of_odd_rows(spark):
-    rows = [(1, None, 1), (2, "", 1), (None, " \n", 1), (4, "One word. " * 200_000, 1), (5, "Plain words here.", 1), (5, "Plain words here.", 1)]
+    rows = [(1, None, 1), (2, "", 1), (None, " \n", 1), (4, "One word. " * 200_000, 1), (5, "Plain words here.", 1), (5, "Plain words here.", 1),
+            (1, "\u00a0", 1), (2, "\u3000\n\u2003", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
     got = quality.score_quality(docs).collect()
-    assert len(got) == 6 and all(r.score == 0 for r in got if r.doc_id in (1, 2, None))
+    assert len(got) == 8 and all(r.score == 0 for r in got if r.doc_id in (1, 2, None))
     assert len({r.score for r in got if r.doc_id == 5}) == 1
     assert not any(r.accepted for r in quality.score_quality(docs.where("doc_id < 3")).collect())
     assert quality.score_quality(docs.where("false")).collect() == []
