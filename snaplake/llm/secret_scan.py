@@ -33,9 +33,12 @@ TOKEN = re.compile(r"(?<![\w-])eyJ[\w-]+\.[\w-]+\.[\w-]*", re.ASCII)
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:(?:\r?\n|\\n)[A-Za-z0-9+/_-]+)*={0,2}")
 HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 LINE_BREAK = re.compile(r"\r?\n|\\n")
+KEY_EDGE = re.compile(r"\r?\n|\\n|-{5,}")  # an encoded key starts and ends at a line's end or at the dashes around it
 BASE64_URL = str.maketrans("-_", "+/")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+SSH_NAME = b"openssh-key-v1\0"
+SSH_START = base64.b64encode(SSH_NAME)[:20].decode()
 
 
 def decode_base64(text: str) -> bytes | None:
@@ -80,18 +83,60 @@ def is_der_key(data: bytes) -> bool:
     return tags[:2] == [INTEGER, OCTETS] and parts[0][1] == b"\x01" and len(parts[1][1]) in (28, 32, 48, 66)
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key file of an SSH client: names, then keys, each with its length."""
-    name = b"openssh-key-v1\0"
-    if not data.startswith(name):
-        return False
-    at, fields = len(name), 0
+def der_size(data: bytes) -> int:
+    """Bytes that the encoded sequence at the start of ``data`` says it takes; 0 if there is none."""
+    if len(data) < 6 or data[0] != SEQUENCE:
+        return 0
+    width = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1]) if width <= 4 else 0
+
+
+def ssh_size(data: bytes) -> int:
+    """Bytes of the private key file of an SSH client at the start of ``data``; 0 if there is none.
+
+    Such a file holds names, then keys, each with its length.
+    """
+    if not data.startswith(SSH_NAME):
+        return 0
+    at = len(SSH_NAME)
     for _ in range(3):  # cipher, key derivation and its options
         at += 4 + int.from_bytes(data[at:at + 4], "big")
     count, at = int.from_bytes(data[at:at + 4], "big"), at + 4
-    while at + 4 <= len(data):
-        at, fields = at + 4 + int.from_bytes(data[at:at + 4], "big"), fields + 1
-    return at == len(data) and fields == count + 1
+    for _ in range(count + 1):  # public keys, then all private ones together
+        if at + 4 > len(data):
+            return 0
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return at if at <= len(data) else 0
+
+
+def find_encoded_keys(run: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the private keys in a run of base64 lines.
+
+    The run may go on after a key, because words and dashes look like base64
+    too.  So the key's own lengths say where it ends, and that must be an edge.
+    """
+    digits, starts, ends, at, size = [], {}, {}, 0, 0
+    for start, end in [*(m.span() for m in KEY_EDGE.finditer(run)), (len(run), len(run))]:
+        line = run[at:start].rstrip("=")
+        starts[size] = at
+        digits.append(line)
+        size += len(line)
+        ends.setdefault(size, start)
+        at = end
+    digits, upto = "".join(digits), 0
+    for place, start in starts.items():
+        if place < upto:
+            continue
+        if digits.startswith("M", place):  # how every sequence starts
+            n = der_size(decode_base64(digits[place:place + 8]) or b"")
+        elif digits.startswith(SSH_START, place):
+            n = ssh_size(decode_base64(digits[place:len(digits) - ((len(digits) - place) % 4 == 1)]) or b"")
+        else:
+            continue
+        end = place + -(-4 * n // 3)
+        if n and end in ends and (is_der_key(data := decode_base64(digits[place:end]) or b"") or ssh_size(data) == n):
+            yield start, ends[end]
+            upto = end
 
 
 def is_signed_token(text: str) -> bool:
@@ -108,11 +153,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans = [(kind, *m.span()) for kind, pattern, group, least in PATTERNS for m in pattern.finditer(text)
              if m.end(group) - m.start(group) >= least]
     spans += [("signed", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    for pattern, decode in ((BASE64, decode_base64), (HEX, bytes.fromhex)):
-        for m in pattern.finditer(text):
-            data = decode(m[0])
-            if data and (is_der_key(data) or is_ssh_key(data)):
-                spans.append(("key", *m.span()))
+    for m in BASE64.finditer(text):
+        spans += [("key", m.start() + start, m.start() + end) for start, end in find_encoded_keys(m[0])]
+    for m in HEX.finditer(text):
+        data = bytes.fromhex(m[0])
+        if is_der_key(data) or ssh_size(data) == len(data):
+            spans.append(("key", *m.span()))
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

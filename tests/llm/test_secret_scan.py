@@ -57,6 +57,23 @@ def test_encoded_keys_are_confirmed(data):
     assert not [s for s in secret_scan.find_secrets(cut) if s[0] == "key"]
 
 
+ED25519 = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, bytes(range(32)))))
+P256 = der(0x30, der(2, b"\0"), der(0x30, der(6, bytes(7)), der(6, bytes(8))), der(4, bytes(108)))
+SSH_UNPADDED = SSH[:-84] + field(bytes(80 + -len(SSH) % 3))
+
+
+@pytest.mark.parametrize("data", [ED25519, P256, SSH_UNPADDED, RSA, WRAPPED, CURVE, SSH])
+@pytest.mark.parametrize("before, after", [
+    ("-----BEGIN PRIVATE KEY-----\n", "\n-----END PRIVATE KEY-----\n"), ("Key:\n", "\nKeep it safe."), ("", "\r\nword"),
+    ("-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"), ("-" * 64 + "\n", "\n" + "-" * 64)])
+def test_keys_end_where_their_lengths_say(data, before, after):
+    text = base64.b64encode(data).decode()
+    for width in (64, 76, len(text)):
+        lines = "\n".join(text[i:i + width] for i in range(0, len(text), width))
+        keys = [s[1:] for s in secret_scan.find_secrets(before + lines + after) if s[0] == "key"]
+        assert keys == [(len(before), len(before + lines))]
+
+
 def test_signed_tokens_need_a_header():
     token = f"{part({'alg': 'HS256'})}.{part({'sub': 'x'})}.c2ln"
     assert ("signed", 3, 3 + len(token)) in secret_scan.find_secrets(f"is {token}")
