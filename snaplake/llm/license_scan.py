@@ -100,7 +100,9 @@ RULES = [
     ("CC0-1.0", ["cc0-name"]),
 ]
 
-HINTS = ("licen", "permission", "redistribut", "free software", "cc0")
+# Every known sentence holds one of these, each within a word, so that line breaks cannot hide it.
+HINTS = ("licen", "permission", "redistribut", "cc0", "commons")
+SHORT_HINT = re.compile(r"cc(?![^\W_])")
 FRAGMENT = re.compile(r"(?:[^.!?:;\n]|[.!?:;](?!\s|$))+")
 # Ways to name a licence that all mean "under".
 OPENING = re.compile(r"^(?:(?:this|the) \w+(?: \w+)? (?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|available|"
@@ -147,7 +149,7 @@ def known_sentences(text: str) -> Iterator[tuple[str, int, int]]:
 def find_licenses(text: str) -> list[tuple[str, int, int]]:
     """(licence, start, end) in code points, in order."""
     lowered = text.lower()
-    if not any(hint in lowered for hint in HINTS):
+    if not any(hint in lowered for hint in HINTS) and not SHORT_HINT.search(lowered):
         return []
     sentences, found, at = list(known_sentences(text)), [], 0
     names = [name for name, _, _ in sentences]

@@ -51,6 +51,17 @@ def test_every_known_sentence_counts_in_some_rule():
     assert {name for _, rule in license_scan.RULES for name in rule} == set(license_scan.SENTENCES)
 
 
+@pytest.mark.parametrize("opening", ["under", "Licensed under", "Released under", "This work is distributed under", "Published\nunder",
+                                     "Available under", "The data set is made available under", "Provided under"])
+def test_every_rule_is_found_without_other_words(opening):
+    for licence, rule in license_scan.RULES:
+        for sentence in license_scan.SENTENCES[rule[0]]:
+            text = "\n".join([sentence, *(license_scan.SENTENCES[name][0] for name in rule[1:])])
+            text = re.sub("^under", opening, text)
+            for written in (text, text.replace(" ", "\n")):
+                assert [name for name, _, _ in license_scan.find_licenses(written + ".")] == [licence], written
+
+
 def test_named_licences_in_a_table(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()
     named = re.compile(r"(?:Licensed|licensed|Released) under (?:the MIT L|the Apache L|the GNU G|CC )")
