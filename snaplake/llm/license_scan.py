@@ -108,11 +108,15 @@ FRAGMENT = re.compile(r"(?:[^.!?:;\n]|[.!?:;](?!\s|$))+")
 OPENING = re.compile(r"^(?:(?:this|the) \w+(?: \w+)? (?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|available|"
                      r"made available|provided) under ")
 NOT_WORD = re.compile(r"[\W_]+")
+# The clause on names holds that of an organisation, of up to 30 words; until the clause goes on, all may belong to it.
+NAMED = re.compile(r"^neither the name of (?:\w+ ){1,30}?nor the names of\b")
+NAME_OPEN = re.compile(r"neither the name of(?: \w+){0,33}")
 
 
 def normalise(sentence: str) -> str:
-    """Words in lower case with single spaces, common openings reduced to "under"."""
-    return OPENING.sub("under ", NOT_WORD.sub(" ", sentence.lower()).strip())
+    """Words in lower case with single spaces, common openings reduced to "under", any organisation's name to one."""
+    words = OPENING.sub("under ", NOT_WORD.sub(" ", sentence.lower()).strip())
+    return NAMED.sub("neither the name of the copyright holder nor the names of", words)
 
 
 KNOWN = {normalise(text): name for name, texts in SENTENCES.items() for text in texts}
@@ -122,6 +126,8 @@ LONGEST_FIRST = sorted(RULES, key=lambda rule: -len(rule[1]))
 
 def goes_on(start: str) -> bool:
     """Whether a known sentence starts with these words and is longer."""
+    if NAME_OPEN.fullmatch(start) and " nor the names of" not in start:
+        return True
     at = bisect_left(IN_ORDER, start + " ")
     return at < len(IN_ORDER) and IN_ORDER[at].startswith(start + " ")
 

@@ -34,6 +34,10 @@ NAMES = '''* Neither the name of the copyright holder nor the names of its contr
     (BSD, ["BSD-2-Clause"]),
     (BSD + NAMES, ["BSD-3-Clause"]),
     (NAMES + "\n" + BSD, ["BSD-2-Clause"]),
+    *[(BSD + NAMES.replace("the copyright holder", name), ["BSD-3-Clause"]) for name in (
+        "Example Inc.", "Example, Inc. nor Sons", "the University of Somewhere,\n  Dept. of Letters", "<ORGANIZATION>")],
+    (BSD + NAMES.replace("the copyright holder", "Example Inc.").replace(" ", "\n"), ["BSD-3-Clause"]),
+    (BSD + "Neither the name of Example Inc. nor its logo.\nReleased under the MIT License.", ["BSD-2-Clause", "MIT"]),
     ("Text before.\nReleased under the MIT License.\nText after", ["MIT"]),
     ("THIS WORK IS LICENSED UNDER THE\nGNU GENERAL PUBLIC LICENSE, VERSION 3.", ["GPL-3.0-only"]),
     ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in "
