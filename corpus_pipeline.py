@@ -43,15 +43,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the training mix takes it, in training order."""
+    """Each document as often as the training mix takes it, with the ``position`` of each copy in the training run."""
     mix = mixing.mix_sources(docs, jobs.CURRICULUM).select(
-        "doc_id", "text_hash", F.explode("positions").alias("_position"))
-    return _matching(mix, docs, "_position").orderBy("_position", "doc_id").drop("_position")
+        "doc_id", "text_hash", F.explode("positions").alias("position"))
+    return _matching(mix, docs, "position").orderBy("position", "doc_id")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of the documents in files; returns where each document's ids are."""
-    return token_files.write_and_read(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids of the documents in files, in training order; returns where each document's ids are."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.write_and_read(docs, tokenizer, order_col="position")
 
 
 STAGES = [

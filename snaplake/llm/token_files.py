@@ -3,7 +3,8 @@
 A file holds the ids of consecutive documents as one array of little-endian
 numbers, of 16 bits where all ids fit, else of 32.  In front of it, Elias-Fano coded, stand the document ids and
 the boundaries between documents: a few bits per document instead of two 64-bit
-tables, and still open to random access.
+tables, and still open to random access.  Where documents are not in the order
+of their ids, the place of each in that order follows the ids.
 
 Tasks write files under names of their own and report them in a table.  A file
 counts only if that table lists it, so a task that ran twice or was lost halfway
@@ -41,6 +42,7 @@ BATCH_BYTES = 4 * 1024 * 1024  # text encoded together
 KNOWN_WORDS = 600_000  # words a Python worker remembers before it forgets the rare ones
 HEAD = struct.Struct("<8sBQq")  # format name, bytes per id, documents without an id, smallest id
 FORMAT = b"TOKENS01"
+ANY_ORDER = b"TOKENS02"  # also holds the documents' places among the ascending ids, as 32-bit numbers
 
 # Byte-level tokenizers never join white space to what stands before it, so a text can be cut in front of each
 # run of white space (as Unicode defines it; Python's \s has four characters more).
@@ -140,26 +142,34 @@ def encoder(tokenizer: str) -> WordEncoder:
 
 
 def pack(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
-    """A file of documents in ascending id order, those without an id first."""
-    given = np.array([i for i in doc_ids if i is not None], np.int64)
+    """A file of documents in the given order."""
+    ascending = sorted(range(len(doc_ids)), key=lambda i: (doc_ids[i] is not None, doc_ids[i] or 0))
+    given = np.array([doc_ids[i] for i in ascending if doc_ids[i] is not None], np.int64)
+    places = np.argsort(ascending).astype("<u4")
+    in_order = ascending == list(range(len(doc_ids)))
     smallest = int(given[0]) if len(given) else 0
     offsets = np.cumsum([0] + [len(i) // 4 for i in ids])
     distance = given.view(np.uint64) - np.array(smallest, np.int64).view(np.uint64)
     numbers = np.frombuffer(b"".join(ids), "<u4")
     width = 2 if not len(numbers) or numbers.max() < 1 << 16 else 4
-    return b"".join([HEAD.pack(FORMAT, width, len(doc_ids) - len(given), smallest), EliasFano.encode(distance).to_bytes(),
+    return b"".join([HEAD.pack(FORMAT if in_order else ANY_ORDER, width, len(doc_ids) - len(given), smallest),
+                     EliasFano.encode(distance).to_bytes(), b"" if in_order else places.tobytes(),
                      EliasFano.encode(offsets).to_bytes(), numbers.astype(f"<u{width}").tobytes()])
 
 
 def unpack(content: bytes) -> tuple[list[int | None], EliasFano, np.ndarray]:
     """Document ids, boundaries (one more than documents) and the ids of all documents."""
     name, width, nulls, smallest = HEAD.unpack_from(content)
-    if name != FORMAT:
+    if name not in (FORMAT, ANY_ORDER):
         raise ValueError("not a token file")
     distance, rest = EliasFano.from_bytes(memoryview(content)[HEAD.size:])
-    offsets, rest = EliasFano.from_bytes(rest)
     doc_ids = (distance.decode() + np.array(smallest, np.int64).view(np.uint64)).view(np.int64)
-    return [None] * nulls + doc_ids.tolist(), offsets, np.frombuffer(rest, f"<u{width}")
+    doc_ids = [None] * nulls + doc_ids.tolist()
+    if name == ANY_ORDER:
+        size = 4 * len(doc_ids)
+        doc_ids, rest = [doc_ids[place] for place in np.frombuffer(rest[:size], "<u4")], rest[size:]
+    offsets, rest = EliasFano.from_bytes(rest)
+    return doc_ids, offsets, np.frombuffer(rest, f"<u{width}")
 
 
 def small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -170,9 +180,9 @@ def small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
-def write_files(docs: DataFrame, folder: str, tokenizer: str, *, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """Write the documents in ascending id order; returns (part, piece, file, n_ids) per file.
+def write_files(docs: DataFrame, folder: str, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
+                order_col: str | None = None) -> DataFrame:
+    """Write the documents by ``order_col``, then ascending id; returns (part, piece, file, n_ids) per file.
 
     ``tokenizer`` is the tokenizer's JSON.  Every document ends with the id 0.
     """
@@ -202,9 +212,10 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str, *, id_col: str = "
         if doc_ids:
             yield flush()
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rows = rows.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(
-        F.col("doc_id").asc_nulls_first(), "text")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
+                       *[F.col(order_col).alias("order")] if order_col else [])
+    order = [F.col(name).asc_nulls_first() for name in rows.columns if name != "text"][::-1]
+    rows = rows.repartitionByRange(order[0]).sortWithinPartitions(*order, "text").select("doc_id", "text")
     return saved(rows.mapInArrow(write, "part int, piece int, file string, n_ids long"), "token_manifest")
 
 
@@ -232,7 +243,7 @@ def read_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
 
 
 def write_and_read(docs: DataFrame, tokenizer_file: str, *, folder: str | None = None, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", order_col: str | None = None) -> DataFrame:
     """Encode the documents into files under ``folder`` and describe them from what was written.
 
     One row (doc_id, start, n_tokens, ids_crc32) per document: ``start`` counts
@@ -240,11 +251,13 @@ def write_and_read(docs: DataFrame, tokenizer_file: str, *, folder: str | None =
     ``ids_crc32`` is the checksum of its ids as they stand in the file.
 
     NULL texts count as empty, giving just the end id.  Rows without an id come
-    first; repeated ids follow each other, ordered by text.  An empty table
-    writes no file and gives no rows.
+    first; repeated ids follow each other, ordered by text.  With ``order_col``
+    the documents stand in its order, and only ties in the one above.  An empty
+    table writes no file and gives no rows.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()  # sent along with the tasks: executors need no copy of the file
     folder = folder or new_work_dir(spark, "token_ids")
-    return read_files(spark, folder, write_files(docs, folder, tokenizer, id_col=id_col, text_col=text_col))
+    return read_files(spark, folder, write_files(
+        docs, folder, tokenizer, id_col=id_col, text_col=text_col, order_col=order_col))

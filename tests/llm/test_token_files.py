@@ -42,6 +42,14 @@ def test_token_files_of_odd_rows(spark, scratch, monkeypatch):
     assert token_files.write_and_read(docs.where("false"), TOKENIZER).collect() == []
 
 
+def test_token_files_in_a_given_order(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_BYTES", 64)
+    rows = [(0.1, 3, "a b"), (0.2, None, "c"), (0.3, -5, ""), (0.4, 3, "a b"), (0.5, 2**62, "long " * 30), (0.6, 1, "d"), (0.6, 2, "e")]
+    docs = spark.createDataFrame(rows[::-1], "at double, doc_id long, text string").coalesce(1)
+    got = token_files.write_and_read(docs, TOKENIZER, order_col="at").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == list(expected(r[1:] for r in rows))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("aB'1.é  \n\t\0\x1c\x85 　s<|>") | st.characters(exclude_categories=["Cs"])))
 def test_words_encode_like_whole_texts(text):
