@@ -17,36 +17,42 @@ from snaplake.llm.frames import saved
 from snaplake.sources.tables import read_table
 
 
-def _matching(decisions: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
-    """The documents of ``decisions`` (doc_id, text_hash and ``more``), with only ``more`` added to their columns."""
-    decisions = decisions.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), *more)
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
-    return docs.join(decisions, same).drop("_doc_id", "_text_hash")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_id``, which the first stage adds: ids may be missing, and whole rows repeated."""
+    if "row_id" in docs.columns:
+        return docs
+    return saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered_documents")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, each with a ``row_id`` of its own."""
     scorer = quality.learn_quality(docs)
-    return docs.where(scorer.column(docs["text"]) >= 0.5)
+    return docs.where(scorer.column(docs["text"]) >= 0.5).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.find_near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each near-duplicate group: that with the smallest id, if any has one."""
+    docs = _numbered(docs)
+    groups = simhash.find_near_duplicates(docs, id_col="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"].alias("row_id")
+    kept = groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(first)
+    return docs.join(kept, "row_id", "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _matching(found.where("n_hit = 0"), docs)
+    clean = found.where("n_hit = 0").select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
+    return docs.join(clean, same, "left_semi")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the training mix takes it, with the ``position`` of each copy in the training run."""
-    mix = mixing.mix_sources(docs, jobs.CURRICULUM).select(
-        "doc_id", "text_hash", F.explode("positions").alias("position"))
-    return _matching(mix, docs, "position").orderBy("position", "doc_id")
+    docs = _numbered(docs)
+    mix = mixing.mix_sources(docs, jobs.CURRICULUM, row_col="row_id").select(
+        "row_id", F.explode("positions").alias("position"))
+    return docs.join(mix, "row_id").drop("row_id").orderBy("position", "doc_id")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def training_position(demand: Column, start: Column, end: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, schedules: list[Schedule], *, share: float = 1.5, max_repeats: float = 2.0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                row_col: str | None = None) -> DataFrame:
     """One row per document: doc_id, text_hash, size, source_size, target, taken and positions.
 
     ``size`` counts white-space separated words, ``taken`` the words that the
@@ -77,12 +78,14 @@ def mix_sources(docs: DataFrame, schedules: list[Schedule], *, share: float = 1.
 
     NULL texts have no words; they follow the same order, taking nothing.  A
     NULL source is a source of its own, sorted last.  Repeated rows are separate
-    documents.  An empty table gives no rows.
+    documents; a ``row_col`` that tells them apart is returned as row_id.  An
+    empty table gives no rows.
     """
+    row_id = ["row_id"] if row_col else []
     order = F.xxhash64(F.lit("order"), F.col(id_col), F.col(text_col))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("text_hash"),
                        F.col(source_col).alias("source"), spaced_word_count(F.col(text_col)).alias("size"),
-                       order.alias("order"))
+                       order.alias("order"), *[F.col(row_col).alias(name) for name in row_id])
     rows = saved(rows.withColumn("bin", F.pmod("order", F.lit(BINS))), "mix_sizes")
 
     bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
@@ -106,4 +109,4 @@ def mix_sources(docs: DataFrame, schedules: list[Schedule], *, share: float = 1.
         F.array().cast("array<int>"))
     return rows.select("doc_id", "text_hash", "size", "source_size", "target",
                        (F.col("copies") * F.col("size")).cast("long").alias("taken"),
-                       F.transform(turns, place).alias("positions"))
+                       F.transform(turns, place).alias("positions"), *row_id)
