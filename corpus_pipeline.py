@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snaplake.llm import decontamination, jobs, mixing, quality, simhash, token_files
 from snaplake.llm.frames import saved
+from snaplake.llm.toxicity import toxicity
 from snaplake.sources.tables import read_table
 
 
@@ -25,9 +26,10 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts, each with a ``row_id`` of its own."""
+    """Documents that the quality classifier accepts and that are not abusive, each with a ``row_id`` of its own."""
     scorer = quality.learn_quality(docs)
-    return docs.where(scorer.column(docs["text"]) >= 0.5).withColumn("row_id", F.monotonically_increasing_id())
+    good = (scorer.column(docs["text"]) >= 0.5) & (toxicity(docs["text"]) < 0.5)
+    return docs.where(good).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

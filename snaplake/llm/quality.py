@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.llm.frames import saved
+from snaplake.llm.toxicity import toxicity
 
 FEATURES = 512
 LOWER = bytes(range(97, 123)) + bytes(range(128, 256))
@@ -180,11 +181,15 @@ def learn_quality(docs: DataFrame, *, sample: int = 10_000, id_col: str = "doc_i
 
 def score_quality(docs: DataFrame, *, threshold: float = 0.5, sample: int = 10_000, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """One row (doc_id, score, accepted) per document, scored by what the corpus itself taught.
+    """One row (doc_id, score, accepted, toxicity) per document, scored by what the corpus itself taught.
+
+    ``accepted`` speaks of the quality only; abusive texts can be well written,
+    and have a ``toxicity`` of 0.5 or more.
 
     NULL, empty and blank texts score 0 and are not accepted.  Repeated rows
     score alike.  An empty table gives no rows.
     """
     scorer = learn_quality(docs, sample=sample, id_col=id_col, text_col=text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), scorer.column(F.col(text_col)).alias("score"))
-    return rows.withColumn("accepted", F.col("score") >= threshold)
+    rows = docs.select(F.col(id_col).alias("doc_id"), scorer.column(F.col(text_col)).alias("score"),
+                       toxicity(F.col(text_col)).alias("toxicity"))
+    return rows.select("doc_id", "score", (F.col("score") >= threshold).alias("accepted"), "toxicity")

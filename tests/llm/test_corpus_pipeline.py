@@ -26,6 +26,13 @@ def test_good_texts_stay_with_and_without_ids(spark, odd_docs):
     assert len({r.row_id for r in kept}) == 6
 
 
+def test_abusive_texts_are_dropped(spark, odd_docs):
+    # An insult made up for the test.
+    abusive = spark.createDataFrame([(1, PROSE[0] + " Only an idiot and a pathetic loser would build there.", "a")], COLUMNS)
+    kept = corpus_pipeline.keep_good_texts(spark, odd_docs.union(abusive), "").collect()
+    assert len(kept) == 6 and all(r.doc_id != 1 for r in kept)
+
+
 def test_one_of_each_near_duplicate_group_stays(spark, odd_docs):
     more = spark.createDataFrame([(9, PROSE[0], "a"), (8, PROSE[0], "b"), (7, PROSE[1], "b")], COLUMNS)
     for docs, ids in ((odd_docs, [None, None, 7]), (odd_docs.union(more), [8, 7, 7])):
