@@ -54,7 +54,8 @@ def measure(text: str) -> list[float | None]:
         letters / max(1, written) if long else None,
         capitals / max(1, letters),
         sum(map(eq, words, words[1:])) / n,
-        len(set(words[:1000])) / min(n, 1000) if long else None,
+        # Within blocks, as longer texts repeat more words anyway.
+        sum(len(set(words[start:start + 1000])) for start in range(0, n, 1000)) / n if long else None,
         (data.count(b".") + data.count(b"?")) / n if long else None,
         data.count(b"!") / n,
     ]

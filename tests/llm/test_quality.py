@@ -26,6 +26,13 @@ def test_accuracies_are_recovered():
     assert np.mean([(likely[v] > 0.5) == g for v, g in zip(votes, good)]) > 0.95
 
 
+def test_repeats_late_in_a_text_count():
+    different = list(quality.LABELLERS).index("different words")
+    prose = " ".join(f"word{i % 700}" for i in range(1000))
+    votes = [quality.vote(quality.measure(text))[different] for text in (prose, prose * 5, prose + " The same words again." * 3000)]
+    assert votes == ["g", "g", "b"]
+
+
 def test_quality_of_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 1), (None, " \n", 1), (4, "One word. " * 200_000, 1), (5, "Plain words here.", 1), (5, "Plain words here.", 1),
             (1, "\u00a0", 1), (2, "\u3000\n\u2003", 1)]
