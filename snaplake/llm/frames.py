@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +37,19 @@ def ascii_lower(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
         F.translate(text, upper, upper.lower()))
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``key``, one value at a time; equal values must follow each other."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch[key].to_numpy()
+        edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+        for start, stop in zip(edges, edges[1:]):
+            if waiting and start < stop and waiting[-1][key][-1].as_py() != values[start]:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            if start < stop:
+                waiting.append(batch.slice(start, stop - start))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

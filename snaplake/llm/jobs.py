@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm import (decontamination, exact_dedup, license_scan, mixing, quality, secret_scan, sharding, simhash,
-                          substring_dedup, token_files)
+from snaplake.llm import (decontamination, exact_dedup, jaccard_join, license_scan, mixing, quality, secret_scan, sharding,
+                          simhash, substring_dedup, token_alignment, token_files)
 from snaplake.sources.tables import read_table, table_path
 
 SHARDS = 8
@@ -51,12 +51,24 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def find_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that have four fifths of their five-word shingles in common."""
+    return jaccard_join.find_similar_documents(read_table(spark, tables_dir, "documents"))
+
+
 def write_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of all documents in files, and what the files hold of each document."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_files.write_and_read(read_table(spark, tables_dir, "documents"), tokenizer)
 
 
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer go together in each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.score_alignment(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                           os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document and whether it is good enough."""
     return quality.score_quality(read_table(spark, tables_dir, "documents"))
