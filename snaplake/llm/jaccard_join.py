@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from snaplake.llm.recompression import Stretches
 from snaplake.llm.words import lower_word_hashes, text_slices
 
 CLASS_WORDS = 3
+BUCKET_CLASSES = 1_000_000  # classes counted in one place
+BLOCK_BITS = 12  # documents numbered alike but for so many bits choose their prefixes together
 BLOCK_SHINGLES = 1_000_000  # shingles of a cluster compared in one piece; larger clusters are compared block by block
 
 
@@ -65,76 +68,161 @@ def _key() -> F.Column:
 
 
 def add_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, key, n, set, classes, counts) per document: its set's size and name, and how many shingles each class has."""
+    """(doc_id, key, number, n, set, classes, counts) per document.
+
+    ``number`` counts the documents of each task, ``set`` names the set of ``n``
+    shingles, and ``counts`` says how many of them each class has.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 40
         for part in (part for batch in batches for part in text_slices(batch)):
             row, shingle, name = distinct_shingles(part["text"], size)
             edges = np.searchsorted(row, np.arange(len(part) + 1))
             sets = np.array([xxhash.xxh64_intdigest(shingle[a:b].tobytes()) for a, b in zip(edges, edges[1:])], np.uint64)
             order = np.lexsort((name, row))
             row, name = row[order], name[order]
-            new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (name[1:] != name[:-1])])) if len(row) else row
-            offsets = pa.array(np.searchsorted(row[new], np.arange(len(part) + 1)), pa.int32())
-            counts = np.diff(np.append(new, len(row))).astype(np.int32)
+            first = _starts(row, name)
+            offsets = pa.array(np.searchsorted(row[first], np.arange(len(part) + 1)), pa.int32())
+            counts = np.diff(np.append(first, len(row))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                part["doc_id"], part["key"], pa.array(np.diff(edges)), pa.array(sets.view(np.int64)),
-                pa.ListArray.from_arrays(offsets, pa.array(name[new].view(np.int64))),
-                pa.ListArray.from_arrays(offsets, pa.array(counts))], ["doc_id", "key", "n", "set", "classes", "counts"])
+                part["doc_id"], part["key"], pa.array(np.arange(number, number + len(part))), pa.array(np.diff(edges)),
+                pa.array(sets.view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(name[first].view(np.int64))),
+                pa.ListArray.from_arrays(offsets, pa.array(counts))],
+                ["doc_id", "key", "number", "n", "set", "classes", "counts"])
+            number += len(part)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", _key()).mapInArrow(
-        add, f"doc_id {id_type}, key long, n long, set long, classes array<long>, counts array<int>")
+        add, f"doc_id {id_type}, key long, number long, n long, set long, classes array<long>, counts array<int>")
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows begin."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(new)
+
+
+def _packed(key: str, of: np.ndarray, late: bool, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per run of ``of``, with that run of each column as bytes."""
+    first = _starts(of)
+    edges = np.append(first, len(of)).tolist()
+    cut = lambda data, width: pa.array([data[width * a:width * b] for a, b in zip(edges, edges[1:])], pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(of[first].astype(np.int64)), pa.array(np.full(len(first), late)),
+         *(cut(column.tobytes(), column.itemsize) for column in columns.values())], [key, "late", *columns])
+
+
+POSTING = {"name": "<u4", "number": "<i8", "n": "<u4", "count": "<u4"}
+SHARED = {"name": "<i8", "number": "<i8", "n": "<u4", "count": "<u4", "rarity": "<i8"}
+
+
+def _unpack(rows: list[dict], kinds: dict[str, str]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(row[name] for row in rows), kind) for name, kind in kinds.items()]
+
+
+def _schema(key: str, kinds: dict[str, str]) -> str:
+    return f"{key} long, late boolean, " + ", ".join(f"{name} binary" for name in kinds)
 
 
 def shared_classes(sets: DataFrame) -> DataFrame:
-    """(set, n, class, count, rarity) for the classes that different sets have.
+    """The classes that several documents have, packed by blocks of documents.
 
-    A task sends one row for a class that several of its documents have, with
-    all of them in it, so a passage in a third of all documents stays few rows.
+    Classes go to buckets, packed, and are counted there.  A name of 32 bits is
+    enough within a bucket: should two classes share it, a few more documents are
+    compared.  Documents that share a class within a task's batch come late, after
+    all counts, and are never held together, however many there are.
     """
+    total = sets.agg(F.sum(F.size("classes"))).first()[0] or 0
+    buckets = max(64, total // BUCKET_CLASSES)
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["classes"]
-            row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
-            name, count = lists.flatten().to_numpy(), batch["counts"].flatten().to_numpy()
-            owner, n = batch["set"].to_numpy()[row], batch["n"].to_numpy()[row]
-            order = np.lexsort((owner, name))
-            name, count, owner, n = name[order], count[order], owner[order], n[order]
-            new = np.ones(len(name), bool)  # copies count once
-            new[1:] = (name[1:] != name[:-1]) | (owner[1:] != owner[:-1])
-            name, count, owner, n = name[new], count[new], owner[new], n[new]
-            first = np.ones(len(name), bool)
-            first[1:] = name[1:] != name[:-1]
-            at = np.flatnonzero(first)
-            members = np.diff(np.append(at, len(name)))
-            offsets = np.cumsum(np.append(0, members - 1))
-            more = pa.StructArray.from_arrays([pa.array(x[~first]) for x in (owner, n, count)], ["set", "n", "count"])
-            more = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), more, mask=pa.array(members == 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(name[at]), pa.array(owner[at]), pa.array(n[at]), pa.array(count[at]), more],
-                ["class", "set", "n", "count", "more"])
-
-    rows = sets.where("n > 0").select("set", "n", "classes", "counts").mapInArrow(
-        spread, "class long, set long, n long, count int, more array<struct<set:long,n:long,count:int>>")
-    name = W.partitionBy("class")
-    rows = rows.withColumns({"rarity": F.sum(1 + F.coalesce(F.size("more"), F.lit(0))).over(name),
-                             "other": F.min("set").over(name) != F.max("set").over(name)})
-    own = F.array(F.struct("set", "n", "count"))
-    rows = rows.where("other OR more IS NOT NULL").select(
-        "class", "rarity", F.inline(F.when(F.col("more").isNull(), own).otherwise(F.concat(own, "more"))))
-    return rows.dropDuplicates(["class", "set"])
+            one = np.zeros(len(batch), bool)  # of copies, one counts
+            one[np.unique(batch["set"].to_numpy(), return_index=True)[1]] = True
+            batch = batch.filter(pa.array(one))
+            row = np.repeat(np.arange(len(batch)), batch["classes"].value_lengths().to_numpy())
+            name = batch["classes"].flatten().to_numpy().view(np.uint64)
+            bucket, name = (name >> np.uint64(32)) % np.uint64(buckets), name.astype(np.uint32)
+            order = np.lexsort((name, bucket))
+            first = _starts(bucket[order], name[order])
+            size = np.diff(np.append(first, len(order)))
+            alone = np.zeros(len(order), bool)
+            alone[order[first[size == 1]]] = True
+            columns = [name, batch["number"].to_numpy()[row], batch["n"].to_numpy()[row], batch["counts"].flatten().to_numpy()]
+            for late, chosen in ((False, np.flatnonzero(alone)), (True, np.flatnonzero(~alone))):
+                chosen = chosen[np.argsort(bucket[chosen], kind="stable")]  # neighbours of one document stay neighbours
+                yield _packed("bucket", bucket[chosen], late, {
+                    key: column[chosen].astype(kind) for (key, kind), column in zip(POSTING.items(), columns)})
+            several = order[first[size > 1]]  # a number below 0 says how many documents come late
+            members = -size[size > 1]
+            yield _packed("bucket", bucket[several], False, {
+                "name": name[several], "number": members.astype("<i8"), "n": np.zeros(len(members), "<u4"),
+                "count": np.zeros(len(members), "<u4")})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def answer(name: np.ndarray, number: np.ndarray, n: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+            found = rarity[np.searchsorted(known, name)]
+            keep = (found > 1) & (number >= 0)
+            order = np.flatnonzero(keep)
+            order = order[np.argsort(number[order] >> BLOCK_BITS, kind="stable")]
+            names = name.astype(np.int64) | bucket << 32
+            return _packed("block", number[order] >> BLOCK_BITS, False, {
+                key: column[order].astype(kind) for (key, kind), column in zip(SHARED.items(), (names, number, n, count, found))})
+
+        def learn() -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+            columns = _unpack(waiting, POSTING)
+            names, where = np.unique(columns[0], return_inverse=True)
+            return names, np.bincount(where, np.where(columns[1] < 0, -columns[1], 1)).astype(np.int64), columns
+
+        bucket, waiting, known, rarity = None, [], None, None
+        for row in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
+            if waiting and (row["late"] or row["bucket"] != bucket):
+                known, rarity, columns = learn()
+                yield answer(*columns)
+                waiting = []
+            bucket = row["bucket"]
+            if row["late"]:
+                yield answer(*_unpack([row], POSTING))
+            else:
+                waiting.append(row)
+        if waiting:
+            known, rarity, columns = learn()
+            yield answer(*columns)
+
+    postings = sets.where("n > 0").select("number", "n", "set", "classes", "counts").mapInArrow(spread, _schema("bucket", POSTING))
+    postings = postings.repartition("bucket").sortWithinPartitions("bucket", "late")
+    return postings.mapInArrow(count, _schema("block", SHARED))
+
+
+def prefixes(shared: DataFrame, percent: int) -> DataFrame:
+    """(number, n, prefix) for documents whose rarest shingles are not theirs alone."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in runs(batches, "block"):
+            name, number, n, count, rarity = _unpack(block.to_pylist(), SHARED)
+            order = np.lexsort((name, rarity, number))
+            name, number, n, count = name[order], number[order], n[order].astype(np.int64), count[order]
+            first = _starts(number)
+            size = np.diff(np.append(first, len(number)))
+            upto = np.cumsum(count, dtype=np.int64)
+            before = upto - count  # shingles in rarer classes; those that no other document has come first
+            all_shared = np.add.reduceat(count, first, dtype=np.int64) if len(first) else first
+            before += np.repeat(n[first] - all_shared - before[first], size)
+            keep = before < n - (n * percent + 99) // 100 + 1
+            name, number, n = name[keep], number[keep], n[keep]
+            first = _starts(number)
+            yield pa.RecordBatch.from_arrays([pa.array(number[first]), pa.array(n[first]), pa.ListArray.from_arrays(
+                pa.array(np.append(first, len(number)), pa.int32()), pa.array(name))], ["number", "n", "prefix"])
+
+    rows = shared.repartition("block").sortWithinPartitions("block")
+    return rows.mapInArrow(choose, "number long, n long, prefix array<long>").select(
+        "number", "n", F.sort_array("prefix").alias("prefix"))
 
 
 def candidate_clusters(sets: DataFrame, percent: int) -> DataFrame:
     """(set, cluster, n): sets whose prefixes meet, directly or through others, with close sizes."""
-    by_set = W.partitionBy("set")
-    rare_first = by_set.orderBy("rarity", "class").rowsBetween(W.unboundedPreceding, W.currentRow)
-    # Shingles that no other set has come first; then those of the rarest classes.
-    before = F.col("n") - F.sum("count").over(by_set) + F.sum("count").over(rare_first) - F.col("count")
-    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    rows = shared_classes(sets).withColumn("before", before).where(F.col("before") < prefix)
-    groups = rows.groupBy("set", "n").agg(F.sort_array(F.collect_list("class")).alias("prefix"))
-    groups = saved(groups.withColumn("group", F.xxhash64("n", "prefix")), "groups")
+    groups = prefixes(shared_classes(sets), percent).withColumn("group", F.xxhash64("n", "prefix"))
+    groups = saved(groups, "groups")
     entries = groups.select("group", "n", F.explode("prefix").alias("class")).distinct()
     entries = entries.withColumn("entry", F.xxhash64("class", "n", F.lit("entry")))
     sizes = entries.select("class", "n", "entry").distinct()
@@ -144,7 +232,8 @@ def candidate_clusters(sets: DataFrame, percent: int) -> DataFrame:
     links = entries.select(F.col("group").alias("a"), F.col("entry").alias("b")).unionByName(
         chain.select(F.col("entry").alias("a"), F.col("smaller").alias("b")))
     clusters = connected_components(links).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
-    return groups.join(clusters, "group").select("set", "n", "cluster")
+    named = groups.join(clusters, "group").select("number", "cluster")
+    return named.join(sets.select("number", "set", "n"), "number").select("set", "n", "cluster").distinct()
 
 
 def link_sets(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
