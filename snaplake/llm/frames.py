@@ -53,3 +53,30 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
                 waiting.append(batch.slice(start, stop - start))
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+FILTER_BITS = 1 << 26
+
+
+def may_have(df: DataFrame, column: str, keys: DataFrame, *, without: bool = False) -> DataFrame:
+    """The rows whose ``column`` (a long) may be in ``keys``, or with ``without`` all other rows.
+
+    Tasks test each row against a bit map of fixed size, so rows that a join would
+    drop anyway are never moved.  The more keys there are, the more rows pass that
+    have none of them.  NULL passes like a key.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
+    words = keys.select(F.col(keys.columns[0]).alias("key")).select(place.alias("place")).groupBy(
+        F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = df.sparkSession.sparkContext.broadcast(bits)
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["_place"].to_numpy()
+            found = (shared.value[at >> 6] >> (at & 63)) & 1 == 1
+            yield batch.filter(pa.array(found != without)).drop_columns(["_place"])
+
+    placed = df.withColumn("_place", F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+    return placed.mapInArrow(test, df.schema)

@@ -12,8 +12,8 @@ as rare as its text.  Rarity is that of the class, and prefixes are made of whol
 classes.
 
 Groups that meet are not listed in pairs, whose number grows with the square of a
-group of copies.  They are linked to the entry where they meet; what hangs together
-is a cluster, and its members are compared in one place, or block by block.
+group of copies.  Those of close sizes form a chain; what hangs together is a
+cluster, and its members are compared in one place, or block by block.
 """
 
 from __future__ import annotations
@@ -28,14 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from snaplake.llm.components import connected_components
-from snaplake.llm.frames import runs, saved
+from snaplake.llm.components import connected_components, smallest_reachable
+from snaplake.llm.frames import may_have, runs, saved
 from snaplake.llm.recompression import Stretches
 from snaplake.llm.words import lower_word_hashes, text_slices
 
 CLASS_WORDS = 3
 BUCKET_CLASSES = 1_000_000  # classes counted in one place
 BLOCK_BITS = 12  # documents numbered alike but for so many bits choose their prefixes together
+CHAINED_ROWS = 500_000
 BLOCK_SHINGLES = 1_000_000  # shingles of a cluster compared in one piece; larger clusters are compared block by block
 
 
@@ -219,20 +220,41 @@ def prefixes(shared: DataFrame, percent: int) -> DataFrame:
         "number", "n", F.sort_array("prefix").alias("prefix"))
 
 
+def chain_groups(entries: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all groups under one class that a chain of close sizes connects."""
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= CHAINED_ROWS:
+                table = pa.Table.from_batches(waiting)
+                yield connect(table)
+                waiting, size = table.slice(len(table) - 1).to_batches(), 1  # the next rows go on from here
+        if waiting:
+            yield connect(pa.Table.from_batches(waiting))
+
+    def connect(table: pa.Table) -> pa.RecordBatch:
+        name, n, group = (table[column].to_numpy() for column in ("class", "n", "group"))
+        close = (name[1:] == name[:-1]) & (100 * n[:-1] >= percent * n[1:])
+        known, at = np.unique(np.concatenate([group[:-1][close], group[1:][close]]), return_inverse=True)
+        first = smallest_reachable(len(known), *np.split(at, 2))
+        linked = first != np.arange(len(known))
+        return pa.RecordBatch.from_arrays([pa.array(known[linked]), pa.array(known[first[linked]])], ["a", "b"])
+
+    rows = entries.repartition("class").sortWithinPartitions("class", "n")
+    return rows.mapInArrow(chain, "a long, b long")
+
+
 def candidate_clusters(sets: DataFrame, percent: int) -> DataFrame:
     """(set, cluster, n): sets whose prefixes meet, directly or through others, with close sizes."""
     groups = prefixes(shared_classes(sets), percent).withColumn("group", F.xxhash64("n", "prefix"))
     groups = saved(groups, "groups")
-    entries = groups.select("group", "n", F.explode("prefix").alias("class")).distinct()
-    entries = entries.withColumn("entry", F.xxhash64("class", "n", F.lit("entry")))
-    sizes = entries.select("class", "n", "entry").distinct()
-    by_size = W.partitionBy("class").orderBy("n")
-    chain = sizes.select("entry", F.lag("entry").over(by_size).alias("smaller"),
-                         (F.lag("n").over(by_size) * 100 >= F.col("n") * percent).alias("close")).where("close")
-    links = entries.select(F.col("group").alias("a"), F.col("entry").alias("b")).unionByName(
-        chain.select(F.col("entry").alias("a"), F.col("smaller").alias("b")))
-    clusters = connected_components(links).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
-    named = groups.join(clusters, "group").select("number", "cluster")
+    entries = groups.dropDuplicates(["group"]).select(F.explode("prefix").alias("class"), "n", "group")
+    clusters = connected_components(chain_groups(entries, percent)).select(
+        F.col("node").alias("group"), F.col("component").alias("cluster"))
+    # Members of a group alone can be similar, too.
+    named = groups.join(clusters, "group", "left").select("number", F.coalesce("cluster", "group").alias("cluster"))
     return named.join(sets.select("number", "set", "n"), "number").select("set", "n", "cluster").distinct()
 
 
@@ -284,7 +306,8 @@ def link_members(docs: DataFrame, sets: DataFrame, clusters: DataFrame, size: in
     members = clusters.join(totals, "cluster").select("set", pieces.alias("piece"))
     keys = sets.where("n > 0").groupBy("set").agg(F.min("key").alias("key"))
     members = saved(members.join(keys, "set"), "members")
-    texts = docs.select("text", _key()).join(members, "key").select("piece", "set", "text")
+    texts = may_have(docs.select("text", _key()), "key", members.select("key"))
+    texts = texts.join(members, "key").select("piece", "set", "text")
     rows = texts.mapInArrow(add_shingles, "pieces array<long>, set long, shingles binary")
     rows = rows.select(F.explode("pieces").alias("piece"), "set", "shingles")
     return rows.repartition("piece").sortWithinPartitions("piece").mapInArrow(link, "a long, b long").distinct()

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from snaplake.llm.frames import saved
+from snaplake.llm.frames import may_have, saved
 from snaplake.llm.recompression import Stretches, hash_words, mix, name_windows
 
 NO_ID = 2**63 - 1  # rows without an id come after all others
@@ -166,10 +166,12 @@ def remove_repeats(docs: DataFrame, *, size: int = 13, id_col: str = "doc_id", t
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("doc", F.coalesce("doc_id", F.lit(NO_ID)))
-    named = saved(docs.join(shared_names(docs, size), "doc", "left"), "shared_names")
-    suspects = named.where("keys IS NOT NULL")
-    repeated = repeated_windows(suspects, size)
+    names = saved(shared_names(docs, size), "shared_names")
+    # Only texts that may share a passage are moved; the others are read and cut where they lie.
+    suspects = saved(may_have(docs, "doc", names.select("doc")).join(names, "doc", "left"), "suspects")
+    repeated = repeated_windows(suspects.where("keys IS NOT NULL"), size)
     columns = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
-    clean = named.where("keys IS NULL").select("doc_id", "text", "keys").mapInArrow(cut, columns)
+    no_keys = F.lit(None).cast("array<long>").alias("keys")
+    clean = may_have(docs, "doc", names.select("doc"), without=True).select("doc_id", "text", no_keys).mapInArrow(cut, columns)
     searched = suspects.drop("keys").join(repeated, "doc", "left").select("doc_id", "text", "keys").mapInArrow(cut, columns)
     return clean.unionByName(searched)
