@@ -13,6 +13,8 @@ a non-empty array of records.  Two parsers are used:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ BARE_NUMBER_PATTERN = (
     r"(-?\d++(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)"
 )
 
+END_MARK = f"end_{uuid.uuid4().hex}"
+NO_LIMIT = {"maxStringLen": str(2**31 - 1)}
 RECORD_TEXTS_SCHEMA = "struct<data: array<map<string,string>>>"
 
 
@@ -46,19 +50,24 @@ def quote_bare_numbers(body: Column | str) -> Column:
     return F.regexp_replace(_as_column(body), BARE_NUMBER_PATTERN, '$1"$2"')
 
 
+def _with_end(text: Column) -> Column:
+    """The text in an array with a second member, which nobody else can have put there.
+
+    Spark's parsers ignore what follows a document.  If the text is more or less than
+    one document, the array doesn't come out as these two members.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":""}}]'))
+
+
 def parsed_body(body: Column | str) -> Column:
     """The body as a VARIANT, NULL when it is not one valid JSON document.
 
-    The parser ignores text after a document.  Such text shows when the body is
-    put into an array and into an object: at least one of them then breaks or
-    gets a second member.
+    It is also NULL when an object repeats a key or the document exceeds Spark's
+    size limit for a VARIANT; see :class:`Body` for a reading without these limits.
     """
-    text = _as_column(body)
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
-    alone = (F.array_size(F.try_variant_get(in_array, "$", "array<variant>")) == 1) & (
-        F.size(F.try_variant_get(in_object, "$", "map<string,variant>")) == 1)
-    return F.when(alone, F.try_variant_get(in_array, "$[0]", "variant"))
+    both = F.try_variant_get(F.try_parse_json(_with_end(_as_column(body))), "$", "array<variant>")
+    marked = F.try_variant_get(F.get(both, F.lit(1)), f"$.{END_MARK}", "string").isNotNull()
+    return F.when((F.size(both) == 2) & marked, F.get(both, F.lit(0)))
 
 
 def top_object(v: Column) -> Column:
@@ -71,31 +80,63 @@ def data_array(v: Column) -> Column:
     return F.try_variant_get(v, "$.data", "array<variant>")
 
 
-def response_reason(status: Column | str, v: Column) -> Column:
-    """Reason code of a response from its status and parsed body; first match wins."""
-    s = _as_column(status)
-    obj = top_object(v)
-    n = F.array_size(data_array(v))
-    return (
-        F.when(s.isNull(), F.lit(TRANSPORT_ERROR))
-        .when(s != 200, F.lit(HTTP_ERROR))
-        .when(obj.isNull(), F.lit(MALFORMED))
-        .when(F.size(obj) == 0, F.lit(EMPTY_BODY))
-        .when(n.isNull() | (n == 0), F.lit(NO_RECORDS))
-        .otherwise(F.lit(OK))
-    )
+def last_values(record: Column) -> Column:
+    """A record's fields with each key once; of a repeated key the last value counts."""
+    keys, entries = F.map_keys(record), F.map_entries(record)
+    once = F.array_distinct(keys)
+    last = lambda key: F.element_at(F.filter(entries, lambda entry: entry["key"] == key), -1)["value"]
+    return F.when(F.size(once) == F.size(keys), record).otherwise(F.map_from_arrays(once, F.transform(once, last)))
+
 
+class Body:
+    """What a response body holds, as columns.
+
+    Bodies are read as a VARIANT.  The few that it can't hold (a repeated key, a very
+    large document) are read again with ``from_json``, which has no such limits.
+    """
 
-def typed_records(v: Column) -> Column:
-    """Records of ``data`` as maps of field name to text.  Numbers keep their
-    value but not necessarily their spelling."""
-    return F.try_variant_get(v, "$.data", "array<map<string,string>>")
+    def __init__(self, body: Column | str):
+        text = _as_column(body)
+        self.value = parsed_body(text)
+        both = F.from_json(_with_end(text), f"array<struct<{END_MARK}: string>>", NO_LIMIT)  # skips all other members
+        whole = (F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull() & F.get(both, F.lit(1))[END_MARK].isNotNull()
+        records = F.from_json(text, RECORD_TEXTS_SCHEMA, NO_LIMIT).getField("data")
+        stamp = F.from_json(text, "struct<timestamp: bigint>", NO_LIMIT).getField("timestamp")
+        # Number of members, NULL unless the body is one JSON object.  One read again has some; how many doesn't matter.
+        self.n_members = self._either(F.size(top_object(self.value)), F.when(whole, F.lit(1)))
+        self.n_records = self._either(F.array_size(data_array(self.value)), F.array_size(records))
+        # Records of ``data`` as maps of field name to text.  Numbers keep their value but not their spelling.
+        self.records = self._either(F.try_variant_get(self.value, "$.data", "array<map<string,string>>"),
+                                    F.transform(records, last_values))
+        # The integer member ``timestamp`` (epoch milliseconds), else NULL.
+        self.timestamp = self._either(envelope_timestamp(self.value), stamp)
+
+    def _either(self, usual: Column, again: Column) -> Column:
+        return F.when(self.value.isNotNull(), usual).otherwise(again)
+
+    def reason(self, status: Column | str) -> Column:
+        """Reason code of a response from its status and body; first match wins."""
+        s, members = _as_column(status), self.n_members
+        return (
+            F.when(s.isNull(), F.lit(TRANSPORT_ERROR))
+            .when(s != 200, F.lit(HTTP_ERROR))
+            .when(members.isNull() | (members < 0), F.lit(MALFORMED))
+            .when(members == 0, F.lit(EMPTY_BODY))
+            .when(F.coalesce(self.n_records, F.lit(0)) <= 0, F.lit(NO_RECORDS))
+            .otherwise(F.lit(OK))
+        )
+
+
+def record_variants(body: Column | str) -> Column:
+    """The members of ``data`` as VARIANTs.  Of a body that is too large for one VARIANT, each is parsed for itself."""
+    texts = F.from_json(_as_column(body), "struct<data: array<string>>", NO_LIMIT).getField("data")
+    return F.coalesce(data_array(parsed_body(body)), F.transform(texts, F.try_parse_json))
 
 
 def exact_records(body: Column | str) -> Column:
     """Records of ``data`` as maps of field name to the field's text exactly as
     written (strings verbatim, numbers as written, nested values as JSON)."""
-    return F.from_json(quote_bare_numbers(body), RECORD_TEXTS_SCHEMA).getField("data")
+    return F.transform(F.from_json(quote_bare_numbers(body), RECORD_TEXTS_SCHEMA, NO_LIMIT).getField("data"), last_values)
 
 
 def envelope_timestamp(v: Column) -> Column:

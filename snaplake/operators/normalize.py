@@ -127,9 +127,9 @@ def flatten_records(responses: DataFrame) -> DataFrame:
     obj_t, arr_t = "map<string,variant>", "array<variant>"
     rows = responses.select(
         "response_id",
-        J.response_reason("status", J.parsed_body("body")).alias("reason"),
-        F.try_variant_get(J.parsed_body(J.quote_bare_numbers("body")), "$.data", arr_t).alias("q"),
-        F.try_variant_get(J.parsed_body("body"), "$.data", arr_t).alias("v"),
+        J.Body("body").reason("status").alias("reason"),
+        J.record_variants(J.quote_bare_numbers("body")).alias("q"),
+        J.record_variants("body").alias("v"),
     ).filter(F.col("reason") == J.OK)
     level = rows.select(
         "response_id",

@@ -130,11 +130,11 @@ def response_status_report(responses: DataFrame) -> DataFrame:
 
 def _response_facts(responses: DataFrame) -> DataFrame:
     """Per distinct response: run, whether accepted, and its record count."""
-    v = J.parsed_body("body")
+    body = J.Body("body")
     return responses.select(
         "response_id", "run_id",
-        (J.response_reason("status", v) == J.OK).alias("ok"),
-        F.array_size(J.data_array(v)).alias("n_data"),
+        (body.reason("status") == J.OK).alias("ok"),
+        body.n_records.alias("n_data"),
     ).dropDuplicates(["response_id"])
 
 
@@ -169,13 +169,13 @@ def run_load_report(runs: DataFrame, responses: DataFrame) -> DataFrame:
 def raw_json_scan(responses: DataFrame) -> DataFrame:
     """Per response: whether the body is one JSON object, its record count and
     its envelope timestamp."""
-    v = J.parsed_body("body")
-    parse_ok = J.top_object(v).isNotNull()
+    body = J.Body("body")
+    parse_ok = F.coalesce(body.n_members >= 0, F.lit(False))
     return responses.select(
         "response_id",
         parse_ok.alias("parse_ok"),
-        F.when(parse_ok, F.array_size(J.data_array(v))).cast("int").alias("n_records"),
-        F.when(parse_ok, J.envelope_timestamp(v)).alias("envelope_ts"),
+        F.when(parse_ok, body.n_records).cast("int").alias("n_records"),
+        F.when(parse_ok, body.timestamp).alias("envelope_ts"),
     ).dropDuplicates(["response_id"])
 
 

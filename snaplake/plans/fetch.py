@@ -4,6 +4,8 @@ fetch with the per-asset or bulk load."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,70 +14,82 @@ from snaplake.schemas import RESPONSE_SCHEMA
 from snaplake.session import new_work_dir
 from snaplake.sinks import lake
 from snaplake.sources import fetch as fx
-from snaplake.sources.requests import request_table
-from snaplake.sources.tables import read_table
+from snaplake.sources.requests import request_table, require_keys, runs_without_keys
+from snaplake.sources.tables import read_table, table_path
+
+
+def _runs(spark: SparkSession, tables_dir: str, work: str, skip_empty_runs: bool) -> DataFrame:
+    """The fetch runs.  One without keys is an error, or reported under ``work`` and skipped."""
+    runs = read_table(spark, tables_dir, "fetch_runs")
+    if skip_empty_runs:
+        runs_without_keys(runs).write.mode("overwrite").parquet(f"{work}/runs_without_keys")
+    else:
+        require_keys(runs)
+    return runs
 
 
-def _land(spark: SparkSession, fetched: DataFrame, out_dir: str) -> DataFrame:
-    # Written once, so later reads never repeat the calls.
-    fetched.write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def _land(fetched: DataFrame, out_dir: str) -> DataFrame:
+    """The calls' results, written once, so that later reads never repeat the calls."""
+    if not lake.path_exists(fetched.sparkSession, f"{out_dir}/_SUCCESS"):
+        fetched.write.mode("overwrite").parquet(out_dir)
+    return fetched.sparkSession.read.parquet(out_dir)
 
 
-def rest_fetch_per_key(spark: SparkSession, tables_dir: str, *, token: str,
-                       transport: fx.Transport | None = None, work_dir: str | None = None,
-                       partitions: int | None = None) -> DataFrame:
+def rest_fetch_per_key(spark: SparkSession, tables_dir: str, *, token: str, transport: fx.Transport | None = None,
+                       work_dir: str | None = None, partitions: int | None = None,
+                       skip_empty_runs: bool = False) -> DataFrame:
     """One authenticated GET per requested key (30 s timeout, no retry)."""
     work = work_dir or new_work_dir(spark, "rest_fetch_per_key")
-    reqs = request_table(read_table(spark, tables_dir, "fetch_runs"))
-    fetched = fx.fetch_per_key(reqs, token=token, transport=transport, partitions=partitions)
-    return _land(spark, fetched, f"{work}/fetched")
+    reqs = request_table(_runs(spark, tables_dir, work, skip_empty_runs))
+    return _land(fx.fetch_per_key(reqs, token=token, transport=transport, partitions=partitions),
+                 f"{work}/fetched/{uuid.uuid4().hex}")
 
 
-def rest_fetch_page(spark: SparkSession, tables_dir: str, *, token: str,
-                    transport: fx.Transport | None = None, work_dir: str | None = None,
-                    partitions: int | None = None) -> DataFrame:
+def rest_fetch_page(spark: SparkSession, tables_dir: str, *, token: str, transport: fx.Transport | None = None,
+                    work_dir: str | None = None, partitions: int | None = None) -> DataFrame:
     """One GET per bulk run for its whole id list, single page (60 s timeout)."""
     work = work_dir or new_work_dir(spark, "rest_fetch_page")
     reqs = request_table(read_table(spark, tables_dir, "fetch_runs"))
-    fetched = fx.fetch_pages(reqs, token=token, transport=transport, partitions=partitions)
-    return _land(spark, fetched, f"{work}/fetched")
+    return _land(fx.fetch_pages(reqs, token=token, transport=transport, partitions=partitions),
+                 f"{work}/fetched/{uuid.uuid4().hex}")
 
 
-def as_responses(spark: SparkSession, fetched: DataFrame, raw_dir: str) -> DataFrame:
-    """Fetched calls as response rows with new response ids.
+def _land_raw(spark: SparkSession, fetched: DataFrame, work: str) -> DataFrame:
+    """Fetch for the load that is due and land the responses in the raw zone.
 
-    Ids are ``monotonically_increasing_id()`` above the largest id already in
-    the raw zone, so they never collide with landed responses.  ``fetched`` is
-    a landed (already written) result, so the ids are computed once."""
-    existing = lake.read_parquet_if_exists(spark, raw_dir, lake.RAW_SCHEMA)
+    A load that was interrupted after its fetch goes on with what it fetched.
+    New response ids lie above those in the raw zone; they are stored with the
+    fetched calls, so landing them again adds nothing."""
+    existing = lake.read_parquet_if_exists(spark, f"{work}/raw", lake.RAW_SCHEMA)
     largest = None if existing is None else existing.agg(F.max("response_id")).first()[0]
-    start = 0 if largest is None else largest + 1
-    return fetched.select(
-        (F.monotonically_increasing_id() + F.lit(start)).alias("response_id"),
-        *[c for c in RESPONSE_SCHEMA.fieldNames() if c != "response_id"],
-    )
+    response_id = F.monotonically_increasing_id() + F.lit(0 if largest is None else largest + 1)
+    responses = fetched.withColumn("response_id", response_id).select(*RESPONSE_SCHEMA.fieldNames())
+    load = lake.next_load(spark, f"{work}/loaded")
+    return lake.land_raw(spark, _land(responses, lake.load_folder(f"{work}/fetched", load)), f"{work}/raw")
 
 
-def per_asset_fetch_load(spark: SparkSession, tables_dir: str, *, token: str,
-                         transport: fx.Transport | None = None, work_dir: str | None = None,
-                         partitions: int | None = None) -> DataFrame:
+def _declared(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    return lake.read_parquet_if_exists(spark, table_path(tables_dir, "column_aliases"))
+
+
+def per_asset_fetch_load(spark: SparkSession, tables_dir: str, *, token: str, transport: fx.Transport | None = None,
+                         work_dir: str | None = None, partitions: int | None = None,
+                         skip_empty_runs: bool = False) -> DataFrame:
     """Fetch every per-asset request of the fetch runs, land the responses,
-    and load the accepted ones into the per-asset history."""
+    and load the accepted ones into the per-asset history.  Each run on the same
+    work folder fetches anew and appends."""
     work = work_dir or new_work_dir(spark, "per_asset_fetch_load")
-    fetched = rest_fetch_per_key(spark, tables_dir, token=token, transport=transport,
-                                 work_dir=f"{work}/fetch", partitions=partitions)
-    raw = lake.land_raw(spark, as_responses(spark, fetched, f"{work}/raw"), f"{work}/raw")
-    return load_per_asset(spark, raw, work)
+    reqs = request_table(_runs(spark, tables_dir, work, skip_empty_runs))
+    fetched = fx.fetch_per_key(reqs, token=token, transport=transport, partitions=partitions)
+    return load_per_asset(spark, _land_raw(spark, fetched, work), work, aliases=_declared(spark, tables_dir))
 
 
-def bulk_fetch_load(spark: SparkSession, tables_dir: str, *, token: str,
-                    transport: fx.Transport | None = None, work_dir: str | None = None,
-                    partitions: int | None = None) -> DataFrame:
+def bulk_fetch_load(spark: SparkSession, tables_dir: str, *, token: str, transport: fx.Transport | None = None,
+                    work_dir: str | None = None, partitions: int | None = None) -> DataFrame:
     """Fetch one page per bulk run, land the responses, and load the accepted
-    ones into the day-partitioned bulk history."""
+    ones into the day-partitioned bulk history.  Each run on the same work folder
+    fetches anew and appends."""
     work = work_dir or new_work_dir(spark, "bulk_fetch_load")
-    fetched = rest_fetch_page(spark, tables_dir, token=token, transport=transport,
-                              work_dir=f"{work}/fetch", partitions=partitions)
-    raw = lake.land_raw(spark, as_responses(spark, fetched, f"{work}/raw"), f"{work}/raw")
-    return load_bulk(spark, raw, work)
+    reqs = request_table(read_table(spark, tables_dir, "fetch_runs"))
+    fetched = fx.fetch_pages(reqs, token=token, transport=transport, partitions=partitions)
+    return load_bulk(spark, _land_raw(spark, fetched, work), work, aliases=_declared(spark, tables_dir))

@@ -75,6 +75,29 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType | str) ->
     return spark.read.schema(schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
 
 
+# ------------------------------------------------------------------- loads
+
+LOAD_PARTITION = "load_batch"
+
+
+def load_folder(table_dir: str, load: int) -> str:
+    """The part of a table that one load writes.  Writing it again replaces it."""
+    return f"{table_dir}/{LOAD_PARTITION}={load}"
+
+
+def next_load(spark: SparkSession, ledger_dir: str) -> int:
+    """The number of the load to do now, from 1.
+
+    A load ends by writing its folder of the ledger.  One that was interrupted
+    before has no finished folder there, so the next attempt gets its number and
+    replaces whatever it wrote elsewhere.
+    """
+    p, fs = hadoop_path(spark, ledger_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    last = max((int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD_PARTITION}=")), default=0)
+    return last + path_exists(spark, f"{load_folder(ledger_dir, last)}/_SUCCESS") if last else 1
+
+
 # ---------------------------------------------------------------- raw zone
 
 def land_raw(spark: SparkSession, responses: DataFrame, raw_dir: str) -> DataFrame:
@@ -240,7 +263,7 @@ def check_column_types(have: dict[str, str], df: DataFrame) -> dict[str, str]:
     return {**have, **new}
 
 
-def append_evolving(spark: SparkSession, df: DataFrame, table_dir: str) -> None:
+def append_evolving(spark: SparkSession, df: DataFrame, table_dir: str, load: int | None = None) -> None:
     """Append a batch whose columns may differ from the table's.
 
     New columns become nullable columns of the table (earlier rows read NULL);
@@ -248,12 +271,16 @@ def append_evolving(spark: SparkSession, df: DataFrame, table_dir: str) -> None:
     change is an error.  The table's column types are recorded with each
     append, so the check reads one small file rather than every Parquet
     footer.  Readers use Parquet schema merging (:func:`read_table_dir` with
-    ``merge=True``).
+    ``merge=True``).  With ``load`` the batch becomes the table's partition of
+    that load and replaces what an interrupted attempt left there.
     """
     import time
 
-    types = check_column_types(table_column_types(spark, table_dir), df)
-    df.write.mode("append").parquet(table_dir)
+    types = check_column_types(table_column_types(spark, table_dir, ignore=(LOAD_PARTITION,)), df)
+    if load is None:
+        df.write.mode("append").parquet(table_dir)
+    else:
+        df.write.mode("overwrite").parquet(load_folder(table_dir, load))
     save_column_types(spark, f"{table_dir}/{COLUMN_TYPES}", time.time_ns() // 1000, types)
 
 

@@ -40,10 +40,9 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def classify(responses: DataFrame, *columns: str) -> DataFrame:
     """Per-row reason code plus the given columns, one row per response_id."""
-    v = J.parsed_body("body")
     keep = ["response_id", *[c for c in columns if c != "response_id"]]
     return (
-        responses.select(*keep, J.response_reason("status", v).alias("reason"))
+        responses.select(*keep, J.Body("body").reason("status").alias("reason"))
         .dropDuplicates(["response_id"])
     )
 
@@ -65,11 +64,11 @@ def parsed_responses(
     rows = select_profile(responses, profile).select("response_id", "status", "body", *columns)
     if deduplicate:
         rows = distinct_responses(rows)
-    v = J.parsed_body("body")
+    body = J.Body("body")
     return rows.select(
         "response_id", *columns,
-        J.response_reason("status", v).alias("reason"),
-        (J.exact_records("body") if exact_text else J.typed_records(v)).alias("recs"),
+        body.reason("status").alias("reason"),
+        (J.exact_records("body") if exact_text else body.records).alias("recs"),
     )
 
 

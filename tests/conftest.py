@@ -21,6 +21,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="snaplake-tests-")
     s = (SparkSession.builder.master("local[*]")
          .config("spark.ui.enabled", "false")
+         .config("spark.driver.memory", "4g")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", scratch)

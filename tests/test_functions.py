@@ -135,14 +135,14 @@ def test_exact_records_keep_number_text(spark):
 ])
 def test_response_reason(spark, status, body, reason):
     df = spark.createDataFrame([(status, body)], "status int, body string")
-    assert df.select(J.response_reason("status", J.parsed_body("body"))).first()[0] == reason
+    assert df.select(J.Body("body").reason("status")).first()[0] == reason
 
 
 def test_envelope_timestamp_only_for_integers(spark):
     # Made-up envelopes for the test.
     bodies = ['{"data": [], "timestamp": 1767250953340}', '{"timestamp": "17"}', '{"timestamp": 1.5}', "{}"]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
-    got = [r[0] for r in df.orderBy("i").select(J.envelope_timestamp(J.parsed_body("body"))).collect()]
+    got = [r[0] for r in df.orderBy("i").select(J.Body("body").timestamp).collect()]
     assert got == [1767250953340, None, None, None]
 
 
@@ -153,9 +153,8 @@ def test_classification_does_not_depend_on_ansi_mode(spark):
     try:
         df = spark.createDataFrame([(200, '{"timestamp": 5}'), (200, '{"data": []}'), (200, '{"data": [{}]}')],
                                    "status int, body string")
-        v = J.parsed_body("body")
-        got = [r[0] for r in df.select(J.response_reason("status", v)).collect()]
+        got = [r[0] for r in df.select(J.Body("body").reason("status")).collect()]
         assert got == ["no_records", "no_records", "ok"]
-        assert [r[0] for r in df.select(F.array_size(J.data_array(v))).collect()] == [None, 0, 1]
+        assert [r[0] for r in df.select(J.Body("body").n_records).collect()] == [None, 0, 1]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)

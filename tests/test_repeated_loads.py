@@ -3,17 +3,32 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snaplake.operators.reports import refetch_requests
-from snaplake.plans import history, ingest, lake, responses, streams
+from snaplake.plans import fetch, history, ingest, lake, responses, streams
 from snaplake.schemas import RESPONSE_SCHEMA
+from snaplake.sinks.lake import read_table_dir
 from snaplake.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
 WHEN = dt.datetime(2026, 3, 9, 12)
 
 
+def answer(url, headers, timeout):
+    """Stands in for the service: one made-up record."""
+    return 200, '{"data": [{"id": "a", "name": "A", "priceUsd": "1.5"}]}', None
+
+
+def fetch_per_asset(spark, tables, work_dir):
+    return fetch.per_asset_fetch_load(spark, tables, token="t", transport=answer, work_dir=work_dir, skip_empty_runs=True)
+
+
+def fetch_bulk(spark, tables, work_dir):
+    return fetch.bulk_fetch_load(spark, tables, token="t", transport=answer, work_dir=work_dir)
+
+
 def respond(spark, folder, bodies, first_id=1):
     """Made-up bulk responses for the test, one run each."""
     rows = [(first_id + i, first_id + i, None, "u", 200, body, None, WHEN + dt.timedelta(days=i)) for i, body in enumerate(bodies)]
@@ -44,7 +59,53 @@ def test_later_responses_are_added_once(spark, small):
     assert len(ingest.daily_bulk_loads(spark, small, work_dir=f"{small}/w").collect()) == 1
     respond(spark, small, ['{"data": [{"id": "b"}, {"id": "c"}]}'], first_id=5)
     rows = ingest.daily_bulk_loads(spark, small, work_dir=f"{small}/w").collect()
-    assert sorted((r.n_loaded, r.n_table_rows) for r in rows) == [(1, 51), (2, 53)]
+    assert [(r.n_loaded, r.n_table_rows) for r in rows] == [(3, 53)]  # all of the same day
+
+
+class Interrupted(Exception):
+    pass
+
+
+@pytest.mark.parametrize("job, table", [
+    (ingest.per_asset_ingest, "asset_history"), (ingest.bulk_ingest, "bulk_history"),
+    (ingest.daily_bulk_loads, "bulk_history"), (ingest.staged_csv_load, "bulk_history"),
+    (fetch_per_asset, "asset_history"), (fetch_bulk, "bulk_history")])
+def test_interrupted_loads_go_on_without_repeats(spark, odd_tables, scratch, monkeypatch, job, table):
+    """The load ends after each of its writes in turn and runs again every time."""
+    write, done = DataFrameWriter.parquet, []
+
+    def write_and_stop(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        place = path.removeprefix(scratch).split("/")[2]
+        if place not in done and place != "loaded":  # that write ends a load
+            done.append(place)
+            raise Interrupted
+
+    columns = ["id", "name", "price_usd" if table == "asset_history" else "priceusd"]
+    want = job(spark, odd_tables, work_dir=f"{scratch}/whole")
+    rows = lambda work: read_table_dir(spark, f"{work}/{table}", columns, merge=True).collect()
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_stop)
+    for _ in range(20):
+        try:
+            got = job(spark, odd_tables, work_dir=f"{scratch}/stopped")
+            break
+        except Interrupted:
+            pass
+    monkeypatch.undo()
+    assert len(done) >= 3
+    assert_same_rows(rows(f"{scratch}/stopped"), rows(f"{scratch}/whole"))
+    assert got.count() == want.count() > 0
+
+
+def test_daily_fetches_append_to_one_table(spark, odd_tables, scratch):
+    for job in (fetch_per_asset, fetch_bulk):
+        first = job(spark, odd_tables, work_dir=f"{scratch}/{job.__name__}").count()
+        assert job(spark, odd_tables, work_dir=f"{scratch}/{job.__name__}").count() == 2 * first > 0
+
+
+def test_a_fetch_without_keys_is_an_error(spark, odd_tables):
+    with pytest.raises(ValueError, match="empty key list"):
+        fetch.per_asset_fetch_load(spark, odd_tables, token="t", transport=answer)
 
 
 def test_staged_csv_load_runs_again(spark, tables, scratch):
