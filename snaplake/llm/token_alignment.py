@@ -24,42 +24,46 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from snaplake.llm.frames import runs, saved
-from snaplake.llm.token_files import WordEncoder
+from snaplake.llm.token_files import Spelling
 from snaplake.llm.words import text_slices
 
 PIECE = 1 << 16  # token ends in a piece of the merge path
-LINKS = 1 << 22  # links written out together
+LINKS = 1 << 20  # links written out together
+TEXT_BYTES = 1 << 21  # text aligned together
+# How byte-level tokenizers cut texts before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK_DOCS = 1 << 16  # documents of a chunk are numbered with 16 bits
 
 
-class Vocabulary:
-    """The bytes of each token."""
+class ByteTokenizer:
+    """A byte-level tokenizer without normalizer, which takes its special tokens for plain text.
 
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        self.sizes = np.array([len(token) for token in tokens], np.int64)
-
-    def spells(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids)) == text
-
-
-class ByteTokenizer(WordEncoder):
-    """A byte-level tokenizer, which takes its special tokens for plain text."""
+    Its ids are in the order of its merges, so they serve as ranks.
+    """
 
     def __init__(self, tokenizer: str):
-        super().__init__(tokenizer)
-        self.tokenizer.encode_special_tokens, self.special = True, re.compile("(?!)")
+        library = Tokenizer.from_str(tokenizer)
+        spelling = Spelling(library)
         # Characters whose UTF-8 forms have every byte that texts can hold.
         codes = [*range(0x800), 0x800, *range(0x1000, 0x10000, 0x1000), *range(0x10000, 0x110000, 0x10000)]
-        letter = {part: byte for code in codes for part, byte in zip(self.spelling[code], chr(code).encode())}
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.vocabulary = Vocabulary([bytes(letter.get(c, 0) for c in name or "") for name in names])
+        letter = {part: byte for code in codes for part, byte in zip(spelling[code], chr(code).encode())}
+        special = library.get_added_tokens_decoder()
+        ranks = {bytes(map(letter.get, name)): i for name, i in library.get_vocab().items()
+                 if i not in special and letter.keys() >= set(name)}
+        self.encoding = tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
 
 
 class PieceTokenizer:
@@ -68,11 +72,14 @@ class PieceTokenizer:
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = map(self.model.id_to_piece, range(self.model.vocab_size()))
-        self.vocabulary = Vocabulary([bytes([int(name[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", name)
-                                      else name.replace("▁", " ").encode() for name in names])
+        self.tokens = [bytes([int(name[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", name) else name.replace("▁", " ").encode()
+                       for name in names]
+        self.sizes = np.array([len(token) for token in self.tokens], np.int64)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, text: str) -> np.ndarray | None:
+        """The ids, or None if they don't spell the text."""
+        ids = self.model.encode(text)
+        return np.array(ids, np.int32) if b"".join(map(self.tokens.__getitem__, ids)) == b" " + text.encode() else None
 
 
 @lru_cache(maxsize=1)
@@ -112,18 +119,15 @@ class Aligned:
     """The tokens and groups of some texts.  Texts that the tokens don't spell exactly have none."""
 
     def __init__(self, texts: list[str | None], a: ByteTokenizer, b: PieceTokenizer):
-        given = [text or "" for text in texts]
-        ids_a = [np.frombuffer(ids, "<u4") for ids in a.encode([" " + text for text in given])]
-        ids_b = b.encode(given)
-        for i, text in enumerate(given):
-            spelt = b" " + text.encode()
-            if not text or not a.vocabulary.spells(ids_a[i].tolist(), spelt) or not b.vocabulary.spells(ids_b[i], spelt):
-                ids_a[i], ids_b[i] = ids_a[i][:0], []
+        ids_a, ids_b = ([np.zeros(0, np.int32)] * len(texts) for _ in range(2))
+        for i, text in enumerate(texts):
+            if text and (ids := b.encode(text)) is not None:
+                ids_a[i], ids_b[i] = a.encode(" " + text), ids
         self.n_a = np.array([len(ids) for ids in ids_a], np.int64)
         self.n_b = np.array([len(ids) for ids in ids_b], np.int64)
         self.a = np.concatenate([np.zeros(0, np.int64), *ids_a]).astype(np.int64)
-        self.b = np.concatenate([np.zeros(0, np.int64), *(np.array(ids, np.int64) for ids in ids_b)]).astype(np.int64)
-        last_a, last_b = common_ends(np.cumsum(a.vocabulary.sizes[self.a]), np.cumsum(b.vocabulary.sizes[self.b]))
+        self.b = np.concatenate([np.zeros(0, np.int64), *ids_b]).astype(np.int64)
+        last_a, last_b = common_ends(np.cumsum(a.sizes[self.a]), np.cumsum(b.sizes[self.b]))
         self.in_a, self.in_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)  # tokens of each group
         document = np.repeat(np.arange(len(texts)), self.n_a)
         self.document = document[last_a]
@@ -174,7 +178,7 @@ LINK = pa.schema([("chunk", pa.int64()), ("a", pa.int32()), ("b", pa.int32()), (
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], a: str, b: bytes) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
-    for part in (part for batch in batches for part in text_slices(batch)):
+    for part in (part for batch in batches for part in text_slices(batch, limit=TEXT_BYTES)):
         for at in range(0, len(part), CHUNK_DOCS):
             chunk = part.slice(at, CHUNK_DOCS)
             yield chunk, Aligned(chunk["text"].to_pylist(), *tokenizers(a, b))
