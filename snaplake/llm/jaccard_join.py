@@ -34,6 +34,7 @@ from snaplake.llm.recompression import Stretches
 from snaplake.llm.words import lower_word_hashes, text_slices
 
 CLASS_WORDS = 3
+SPREAD_DOCS = 2048  # documents whose classes are packed together
 BUCKET_CLASSES = 1_000_000  # classes counted in one place
 BLOCK_BITS = 12  # documents numbered alike but for so many bits choose their prefixes together
 CHAINED_ROWS = 500_000
@@ -138,7 +139,7 @@ def shared_classes(sets: DataFrame) -> DataFrame:
     buckets = max(64, total // BUCKET_CLASSES)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, SPREAD_DOCS) for batch in batches for at in range(0, len(batch), SPREAD_DOCS)):
             one = np.zeros(len(batch), bool)  # of copies, one counts
             one[np.unique(batch["set"].to_numpy(), return_index=True)[1]] = True
             batch = batch.filter(pa.array(one))

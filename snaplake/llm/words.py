@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from snaplake.llm.recompression import hash_words
 
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
