@@ -47,22 +47,25 @@ def source_targets(sizes: DataFrame, schedules: list[Schedule], share: float, ma
     rows = sizes.withColumn("schedule", pick).select("source", "source_size", "schedule.*")
     rows = rows.withColumn("limit", F.col("source_size") * F.lit(float(max_repeats)))
     everything = W.partitionBy()
-    by_limit = W.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
+    # A source of weight 0 takes nothing and comes last.
+    by_limit = W.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), F.col("source").asc_nulls_last())
     before = by_limit.rowsBetween(W.unboundedPreceding, -1)
     filled = F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
-    level = (F.sum("source_size").over(everything) * F.lit(float(share)) - filled) / weight_left
+    level = F.try_divide(F.sum("source_size").over(everything) * F.lit(float(share)) - filled, weight_left)
     # The level if this source and all after it stay below their limits; the first for which that holds counts.
     rows = rows.withColumns({"level": level, "place": F.row_number().over(by_limit)})
-    settled = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct("place", "level"))).over(
+    settled = F.min(F.when((F.col("weight") > 0) & (F.col("level") * F.col("weight") <= F.col("limit")), F.struct("place", "level"))).over(
         everything)["level"]
     target = F.least(F.col("limit"), F.coalesce(settled * F.col("weight"), F.col("limit")))
+    target = F.when(F.col("weight") > 0, target).otherwise(0.0)
     return rows.withColumn("target", target).select("source", "source_size", "start", "end", "target")
 
 
 def training_position(demand: Column, start: Column, end: Column) -> Column:
     """Time in [0, 1] by which a linear schedule has asked for the part ``demand`` of its words."""
-    return demand * (start + end) / (start + F.sqrt(start * start + (end * end - start * start) * demand))
+    pace = start + F.sqrt(start * start + (end * end - start * start) * demand)
+    return F.coalesce(F.try_divide(demand * (start + end), pace), F.lit(0.0))  # nothing asked for yet: the beginning
 
 
 def mix_sources(docs: DataFrame, schedules: list[Schedule], *, share: float = 1.5, max_repeats: float = 2.0,
