@@ -56,7 +56,7 @@ def test_documents_come_as_often_as_planned(spark, odd_docs):
 
 def test_token_files_follow_the_training_order(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
-    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "").localCheckpoint()
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "").checkpoint()
     rows = corpus_pipeline.write_token_ids(spark, mixed, "").orderBy("start").collect()
     order = [r.doc_id for r in mixed.orderBy("position", "doc_id").collect()]
     assert [r.doc_id for r in rows] == order != sorted(order)
