@@ -9,11 +9,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.functions import json_text as J
 from snaplake.plans.ingest import load_bulk, load_per_asset
 from snaplake.schemas import RESPONSE_SCHEMA
 from snaplake.session import new_work_dir
 from snaplake.sinks import lake
 from snaplake.sources import fetch as fx
+from snaplake.sources import rest_pages
 from snaplake.sources.requests import request_table, require_keys, runs_without_keys
 from snaplake.sources.tables import read_table, table_path
 
@@ -54,6 +56,28 @@ def rest_fetch_page(spark: SparkSession, tables_dir: str, *, token: str, transpo
                  f"{work}/fetched/{uuid.uuid4().hex}")
 
 
+def _every_page(runs: DataFrame, work: str, pages_dir: str, **how) -> DataFrame:
+    """All pages of the bulk runs.  Runs with an impossible limit or offset are reported under ``work``."""
+    rest_pages.impossible_runs(runs).write.mode("overwrite").parquet(f"{work}/impossible_runs")
+    return rest_pages.fetch_every_page(rest_pages.first_pages(runs), pages_dir, **how)
+
+
+def rest_source(spark: SparkSession, tables_dir: str, *, token: str, transport: fx.Transport | None = None,
+                work_dir: str | None = None, partitions: int | None = None) -> DataFrame:
+    """The ids on every page of each bulk run's asset list, with their place.
+
+    A page that fails is tried again.  If it keeps failing the job ends with an
+    error; run again on the same work folder, it goes on from that page."""
+    work = work_dir or new_work_dir(spark, "rest_source")
+    pages = _every_page(read_table(spark, tables_dir, "fetch_runs"), work, work, token=token, transport=transport,
+                        partitions=partitions)
+    failed = pages.where("failure IS NOT NULL").select("url", "failure").limit(10).collect()
+    if failed:
+        raise RuntimeError(f"pages that keep failing, e.g. {[tuple(r) for r in failed]}")
+    ids = pages.select("run_id", "request_offset", F.posexplode(J.Body("body").records).alias("pos", "record"))
+    return ids.select("run_id", "request_offset", "pos", F.col("record")["id"].alias("id"))
+
+
 def _land_raw(spark: SparkSession, fetched: DataFrame, work: str) -> DataFrame:
     """Fetch for the load that is due and land the responses in the raw zone.
 
@@ -86,10 +110,14 @@ def per_asset_fetch_load(spark: SparkSession, tables_dir: str, *, token: str, tr
 
 def bulk_fetch_load(spark: SparkSession, tables_dir: str, *, token: str, transport: fx.Transport | None = None,
                     work_dir: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Fetch one page per bulk run, land the responses, and load the accepted
+    """Fetch every page of each bulk run, land the responses, and load the accepted
     ones into the day-partitioned bulk history.  Each run on the same work folder
     fetches anew and appends."""
     work = work_dir or new_work_dir(spark, "bulk_fetch_load")
-    reqs = request_table(read_table(spark, tables_dir, "fetch_runs"))
-    fetched = fx.fetch_pages(reqs, token=token, transport=transport, partitions=partitions)
+    pages_dir = lake.load_folder(f"{work}/paged", lake.next_load(spark, f"{work}/loaded"))
+    pages = _every_page(read_table(spark, tables_dir, "fetch_runs"), work, pages_dir, token=token, transport=transport,
+                        partitions=partitions)
+    # An empty page after full ones only says that the list has ended.
+    answers = pages.where("failure IS NOT NULL OR n_records > 0 OR request_offset = page_offset")
+    fetched = answers.withColumn("request_key", F.lit(None).cast("string"))
     return load_bulk(spark, _land_raw(spark, fetched, work), work, aliases=_declared(spark, tables_dir))
