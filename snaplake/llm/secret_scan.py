@@ -29,16 +29,19 @@ PATTERNS = [
 KINDS = ["assign", "access", "hex", "key", "signed"]
 
 TOKEN = re.compile(r"(?<![\w-])eyJ[\w-]+\.[\w-]+\.[\w-]*", re.ASCII)
-# Encoded keys are long; their lines may be broken, also by written-out line breaks.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:(?:\r?\n|\\n)[A-Za-z0-9+/_-]+)*={0,2}")
+# Encoded keys are long; their lines may be broken, also by written-out line breaks, and indented.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:(?:\r?\n|\\n)[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
-LINE_BREAK = re.compile(r"\r?\n|\\n")
-KEY_EDGE = re.compile(r"\r?\n|\\n|-{5,}")  # an encoded key starts and ends at a line's end or at the dashes around it
+LINE_BREAK = re.compile(r"(?:\r?\n|\\n)[ \t]*")
+KEY_EDGE = re.compile(r"(?:\r?\n|\\n)[ \t]*|-{5,}")  # an encoded key starts and ends at a line's end or at the dashes around it
 BASE64_URL = str.maketrans("-_", "+/")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 SSH_NAME = b"openssh-key-v1\0"
 SSH_START = base64.b64encode(SSH_NAME)[:20].decode()
+# Key files are often encoded once more as a whole, with the lines around the key and with certificates beside it.
+KEY_FILE = re.compile(rb"(?:\s*-----BEGIN [A-Z0-9 ]+-----[^-]+-----END [A-Z0-9 ]+-----)+")
+KEY_FILE_START = base64.b64encode(b"-----BEGIN ")[:14].decode()
 
 
 def decode_base64(text: str) -> bytes | None:
@@ -69,7 +72,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """Whether ``data`` is an RSA, an elliptic-curve or a wrapped private key."""
+    """Whether ``data`` is an RSA, a DSA, an elliptic-curve or a wrapped private key."""
     outer = der_items(data)
     if not outer or [tag for tag, _ in outer] != [SEQUENCE]:
         return False
@@ -77,6 +80,8 @@ def is_der_key(data: bytes) -> bool:
     tags = [tag for tag, _ in parts or []]
     if tags == [INTEGER] * 9:  # version, modulus, exponents, primes and what speeds up their use
         return True
+    if tags == [INTEGER] * 6 and parts[0][1] == b"\0":  # DSA: version, three parameters, public and private number
+        return True
     if tags[:3] == [INTEGER, SEQUENCE, OCTETS] or tags == [SEQUENCE, OCTETS]:  # wrapped, in clear or encrypted
         algorithm = der_items(parts[tags.index(SEQUENCE)][1])
         return bool(algorithm) and algorithm[0][0] == OBJECT_ID
@@ -109,6 +114,14 @@ def ssh_size(data: bytes) -> int:
     return at if at <= len(data) else 0
 
 
+def key_file_size(data: bytes, start: int) -> range:
+    """Bytes that a key file with a private key takes from ``start`` on, with up to two line breaks at its end."""
+    file = KEY_FILE.match(data, start)
+    if file and any(True for run in BASE64.finditer(file[0].decode("latin-1")) for _ in find_encoded_keys(run[0])):
+        return range(len(file[0]), len(file[0]) + 5)
+    return range(0)
+
+
 def find_encoded_keys(run: str) -> Iterator[tuple[int, int]]:
     """(start, end) of the private keys in a run of base64 lines.
 
@@ -123,10 +136,20 @@ def find_encoded_keys(run: str) -> Iterator[tuple[int, int]]:
         size += len(line)
         ends.setdefault(size, start)
         at = end
-    digits, upto = "".join(digits), 0
+    digits, upto, decoded = "".join(digits), 0, {}
     for place, start in starts.items():
         if place < upto:
             continue
+        if digits.startswith(KEY_FILE_START, place):
+            if place % 4 not in decoded:  # once for all files that start at such a place
+                decoded[place % 4] = place, decode_base64(digits[place:len(digits) - ((len(digits) - place) % 4 == 1)]) or b""
+            first, data = decoded[place % 4]
+            for n in key_file_size(data, (place - first) // 4 * 3):
+                if (end := place + -(-4 * n // 3)) in ends:
+                    yield start, ends[end]
+                    upto = end
+                    break
+            continue
         if digits.startswith("M", place):  # how every sequence starts
             n = der_size(decode_base64(digits[place:place + 8]) or b"")
         elif digits.startswith(SSH_START, place):

@@ -41,13 +41,14 @@ def der(tag, *parts):
 NUMBER = der(2, bytes(range(1, 60)))
 RSA = der(0x30, der(2, b"\0"), *[NUMBER] * 8)
 WRAPPED = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2a\x86"), b"\x05\0"), der(4, RSA))
+DSA = der(0x30, der(2, b"\0"), *[NUMBER] * 5)
 CURVE = der(0x30, der(2, b"\x01"), der(4, bytes(32)))
 field = lambda data: len(data).to_bytes(4, "big") + data
 SSH = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4, "big") + field(bytes(51)) + field(bytes(80))
 part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
 
 
-@pytest.mark.parametrize("data", [RSA, WRAPPED, CURVE, SSH])
+@pytest.mark.parametrize("data", [RSA, DSA, WRAPPED, CURVE, SSH])
 def test_encoded_keys_are_confirmed(data):
     text = base64.b64encode(data).decode()
     lines = "\n".join(text[i:i + 64] for i in range(0, len(text), 64))
@@ -62,7 +63,7 @@ P256 = der(0x30, der(2, b"\0"), der(0x30, der(6, bytes(7)), der(6, bytes(8))), d
 SSH_UNPADDED = SSH[:-84] + field(bytes(80 + -len(SSH) % 3))
 
 
-@pytest.mark.parametrize("data", [ED25519, P256, SSH_UNPADDED, RSA, WRAPPED, CURVE, SSH])
+@pytest.mark.parametrize("data", [ED25519, P256, SSH_UNPADDED, RSA, DSA, WRAPPED, CURVE, SSH])
 @pytest.mark.parametrize("before, after", [
     ("-----BEGIN PRIVATE KEY-----\n", "\n-----END PRIVATE KEY-----\n"), ("Key:\n", "\nKeep it safe."), ("", "\r\nword"),
     ("-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"), ("-" * 64 + "\n", "\n" + "-" * 64)])
@@ -74,6 +75,40 @@ def test_keys_end_where_their_lengths_say(data, before, after):
         assert keys == [(len(before), len(before + lines))]
 
 
+def key_file(data, name="PRIVATE KEY", indent=""):
+    text = base64.b64encode(data).decode()
+    lines = [f"-----BEGIN {name}-----", *(text[i:i + 64] for i in range(0, len(text), 64)), f"-----END {name}-----"]
+    return "".join(f"{indent}{line}\n" for line in lines)
+
+
+def found_keys(text):
+    return [text[start:end] for kind, start, end in secret_scan.find_secrets(text) if kind == "key"]
+
+
+NO_KEY = der(0x30, der(2, b"\0"), *[NUMBER] * 4)  # one number too few
+
+
+@pytest.mark.parametrize("data", [ED25519, P256, SSH_UNPADDED, RSA, DSA, WRAPPED, SSH])
+@pytest.mark.parametrize("indent", ["  ", "\t", " " * 8])
+def test_indented_keys(data, indent):
+    keys = found_keys(f"tls:\n  key: |\n{key_file(data, indent=indent)}  name: x\n")
+    assert [re.sub(r"\s", "", key).rstrip("=") for key in keys] == [base64.b64encode(data).decode().rstrip("=")]
+    assert found_keys(f"key: |\n{key_file(NO_KEY, indent=indent)}") == []
+
+
+@pytest.mark.parametrize("data", [ED25519, P256, SSH_UNPADDED, RSA, DSA, WRAPPED, SSH])
+@pytest.mark.parametrize("end", ["", "\n", "\n\n"])
+def test_key_files_encoded_as_a_whole(data, end):
+    certificate = key_file(bytes(300), "CERTIFICATE")
+    for file in (key_file(data), certificate + key_file(data), key_file(data) + certificate):
+        text = base64.b64encode((file.rstrip("\n") + end).encode()).decode()
+        wrapped = "\n  ".join(text[i:i + 76] for i in range(0, len(text), 76))
+        for written in (text, wrapped):
+            assert [key.rstrip("=") for key in found_keys(f"data:\n  tls.key: {written}\nkind\n")] == [written.rstrip("=")]
+    for file in (certificate, key_file(NO_KEY), key_file(data)[:-30]):
+        assert found_keys(f"tls.key: {base64.b64encode(file.encode()).decode()}\nkind") == []
+
+
 def test_signed_tokens_need_a_header():
     token = f"{part({'alg': 'HS256'})}.{part({'sub': 'x'})}.c2ln"
     assert ("signed", 3, 3 + len(token)) in secret_scan.find_secrets(f"is {token}")
