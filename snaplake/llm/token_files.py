@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import filterfalse
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ from snaplake.session import new_work_dir
 
 END_ID = 0
 FILE_BYTES = 16 * 1024 * 1024
-BATCH_BYTES = 4 * 1024 * 1024  # text encoded together
-KNOWN_WORDS = 600_000  # words a Python worker remembers before it forgets the rare ones
+BATCH_BYTES = 2 * 1024 * 1024  # text encoded together
+KNOWN_WORDS = 200_000  # a Python worker remembers about twice as many at most
 HEAD = struct.Struct("<8sBQq")  # format name, bytes per id, documents without an id, smallest id
 FORMAT = b"TOKENS01"
 ANY_ORDER = b"TOKENS02"  # also holds the documents' places among the ascending ids, as 32-bit numbers
@@ -55,6 +56,8 @@ DOUBLE_ASCII = [pair for pair in DOUBLE if pair.isascii()]
 # Nor do they join letters or digits to punctuation that follows; only an apostrophe goes with letters after it.
 PUNCTUATION = ".,;:!?\"'()%&$#*|<>{}[]-"
 
+TOKEN_ID = attrgetter("id")
+
 
 def mark_words(text: str) -> str:
     """The text with a NUL between words; each word has the white space in front of it."""
@@ -88,51 +91,48 @@ class WordEncoder:
             cutter.get("use_regex", True) and not cutter["add_prefix_space"])
         special = self.tokenizer.get_added_tokens_decoder()
         self.special = re.compile("|".join(re.escape(token.content) for token in special.values()) or "(?!)")
-        self.known: dict[str, bytes] = {}
-        self.common: set[str] = set()  # words met again after their batch
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         marked = pa.array(["" if "\0" in text else mark_words(text) for text in texts], pa.string())
         words = pc.split_pattern(marked, "\0")
         coded = words.flatten().dictionary_encode()
-        ids, which = self._ids(coded.dictionary.to_pylist()), coded.indices.to_numpy()
-        # The ids of all different words stand in one array; each word of a text copies its part.
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        sizes, first = size[which], (np.cumsum(size) - size)[which]
-        ends = np.cumsum(sizes)
-        places = np.arange(sizes.sum()) + np.repeat(first - ends + sizes, sizes)
-        data = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
-        edges = (4 * np.append(0, ends)[words.offsets.to_numpy()]).tolist()
-        return [self._whole(text) if "\0" in text else data[a:b] for text, a, b in zip(texts, edges, edges[1:])]
+        found = list(map(self._ids(coded.dictionary.to_pylist()).__getitem__, coded.indices.to_numpy().tolist()))
+        edges = words.offsets.to_numpy().tolist()
+        return [self._whole(text) if "\0" in text else b"".join(found[a:b]) for text, a, b in zip(texts, edges, edges[1:])]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:  # most words occur once; those can go
-            self.known = {word: self.known[word] for word in self.common}
-        known = self.known
-        new = list(filterfalse(known.__contains__, words))
-        self.common.update(set(words).difference(new))
-        for word in new:
-            stem = word.rstrip(PUNCTUATION)
-            if len(stem) < len(word) and stem[-1:].isalnum() and not self.special.search(word):
-                known[word] = self._learn(stem) + self._learn(word[len(stem):])
-            else:
-                self._learn(word)
-        return list(map(known.__getitem__, words))
-
-    def _learn(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            if self.plain and word.removeprefix(" ").isalpha():
-                tokens = self.model.tokenize(word.translate(self.spelling))
-                ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        if len(self.recent) > KNOWN_WORDS:  # forgets the words that did not occur since this happened last
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        for word in filterfalse(recent.__contains__, words):
+            recent[word] = older.get(word) or self._new(word)
+        return list(map(recent.__getitem__, words))
+
+    def _new(self, word: str) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        if len(stem) == len(word) or not stem[-1:].isalnum() or self.special.search(word):
+            return self._encode(word)
+        end = word[len(stem):]
+        if end not in self.recent:  # there are few, unlike stems, most of which never come back
+            self.recent[end] = self.older.get(end) or self._encode(end)
+        return (self.recent.get(stem) or self.older.get(stem) or self._encode(stem)) + self.recent[end]
+
+    def _encode(self, word: str) -> bytes:
+        letters = word.removeprefix(" ")
+        if self.plain and letters.isalpha():
+            if letters.isascii():  # these are spelled as they are
+                spelled = letters if len(letters) == len(word) else self.spelling[32] + letters
             else:
-                ids = self._whole(word)
-            self.known[word] = ids
-        return ids
+                spelled = word.translate(self.spelling)
+            tokens = self.model.tokenize(spelled)
+            return struct.pack(f"<{len(tokens)}I", *map(TOKEN_ID, tokens))
+        return self._whole(word)
 
 
 @lru_cache(maxsize=1)

@@ -66,6 +66,19 @@ def check_words(text):
         text, add_special_tokens=False).ids
 
 
+def test_encoder_remembers_the_latest_words_only(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 50)
+    encoder, learned = token_files.WordEncoder(open(TOKENIZER, encoding="utf-8").read()), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda word: learned.append(word) or whole(word))
+    for batch in range(400):  # each word stands in two batches, and one in all
+        text = " ".join(f"word{n}, always" for n in range(batch // 2 * 5, batch // 2 * 5 + 5))
+        learned.clear()
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == encoder.tokenizer.encode(text).ids
+        assert bool(learned) == (batch % 2 == 0)
+    assert sum(len(words) for words in vars(encoder).values() if type(words) in (dict, set)) < 150
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 3000), max_size=700))
 def test_sorted_numbers_survive_coding(values):
